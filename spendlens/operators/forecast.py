@@ -40,7 +40,10 @@ def forecast_series(y: np.ndarray, horizon: int) -> np.ndarray:
 
 def _forecast_group(pdf: pd.DataFrame, horizon: int, min_months: int) -> pd.DataFrame:
     if len(pdf) < min_months:
-        return pd.DataFrame({"vendor": [], "month": [], "forecast": []})
+        return pd.DataFrame(
+            {"vendor": pd.Series([], dtype=object), "month": pd.Series([], dtype=object),
+             "forecast": pd.Series([], dtype=float)}
+        )
     pdf = pdf.sort_values("month")
     months = pd.PeriodIndex(pd.to_datetime(pdf["month"]), freq="M")
     full = pd.period_range(months.min(), months.max(), freq="M")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.expr import ellipsize, mean_of, nonblank, ratio, round_half_even, top_k, vendor_filter
 from spendlens.functions.names import clean_product_name
+from spendlens.operators.quality import CLEAN_PRODUCT_NAMES_SQL
 from spendlens.sources.tables import SpendTables
 
 Vendors = Sequence[str] | None
@@ -347,13 +348,14 @@ WHERE rn <= {limit}
 """
 
 
-# DuckDB statements stating what the pricing queries return.
+# DuckDB statements stating what the pricing queries return; the templates
+# name nested statements that are inlined below.
 RAW_PRICING_SQL = f"""
 SELECT vendor, description, category, purchase_count, avg_price, min_price, max_price, total_value
 FROM ({_stats_sql(10)})
 """
 
-PRODUCT_PRICING_SQL = f"""
+_PRODUCT_PRICING_TEMPLATE = f"""
 WITH s AS ({_stats_sql(30)}),
 n AS (SELECT DISTINCT description, product FROM (%CLEAN%)),
 v AS (SELECT s.*, n.product,
@@ -367,7 +369,7 @@ SELECT vendor, description AS raw_description, category, product, purchase_count
 FROM v
 """
 
-PRICING_TIERS_SQL = """
+_PRICING_TIERS_TEMPLATE = """
 SELECT vendor, raw_description, category, product, total_value, price_variability_pct, potential_savings,
        max_price - min_price AS price_range,
        CASE WHEN price_variability_pct >= 100 THEN 'CRITICAL' WHEN price_variability_pct >= 50 THEN 'HIGH'
@@ -376,7 +378,7 @@ SELECT vendor, raw_description, category, product, total_value, price_variabilit
 FROM (%PRICING%)
 """
 
-PRICING_TIER_SUMMARY_SQL = """
+_PRICING_TIER_SUMMARY_TEMPLATE = """
 SELECT vendor, COUNT(*) AS product_count,
        count_if(tier = 'CRITICAL') AS critical_count, count_if(tier = 'HIGH') AS high_count,
        count_if(tier = 'MODERATE') AS moderate_count, count_if(tier = 'LOW') AS low_count,
@@ -392,7 +394,7 @@ SELECT vendor, COUNT(*) AS product_count,
 FROM (%TIERS%) GROUP BY vendor
 """
 
-PRICING_REPORT_SQL = """
+_PRICING_REPORT_TEMPLATE = """
 SELECT vendor, raw_description, product, category, purchase_count,
        round_even(avg_price * 100, 0) / 100 AS avg_price,
        round_even(CAST(min_price AS DOUBLE) * 100, 0) / 100 AS min_price,
@@ -403,7 +405,7 @@ SELECT vendor, raw_description, product, category, purchase_count,
 FROM (%PRICING%)
 """
 
-PRICING_HIGHLIGHTS_SQL = """
+_PRICING_HIGHLIGHTS_TEMPLATE = """
 SELECT vendor, tier, CAST(rn AS INTEGER) AS rank, raw_description, category, product, total_value,
        price_variability_pct FROM (
   SELECT *, row_number() OVER (PARTITION BY vendor, tier ORDER BY total_value DESC NULLS LAST,
@@ -412,14 +414,14 @@ SELECT vendor, tier, CAST(rn AS INTEGER) AS rank, raw_description, category, pro
 WHERE (tier = 'STABLE' AND rn <= 5) OR (tier = 'HIGH' AND rn <= 3)
 """
 
-VARIABLE_ITEMS_SQL = """
+_VARIABLE_ITEMS_TEMPLATE = """
 SELECT vendor, raw_description, product, category, purchase_count, total_value,
        price_variability_pct AS price_variability, min_price, max_price, max_price - min_price AS price_range,
        potential_savings
 FROM (%PRICING%) WHERE price_variability_pct > 0 AND total_value > 10
 """
 
-TOP_VARIABLE_ITEMS_SQL = """
+_TOP_VARIABLE_ITEMS_TEMPLATE = """
 SELECT CAST(rn AS INTEGER) AS rank, vendor, raw_description, category,
        CASE WHEN length(product) <= 60 THEN product ELSE substr(product, 1, 60) || '...' END AS product_display,
        total_value, price_variability, potential_savings,
@@ -431,7 +433,7 @@ FROM (SELECT *, row_number() OVER (ORDER BY price_variability DESC NULLS LAST, v
 WHERE rn <= 20
 """
 
-VARIABILITY_SUMMARY_SQL = """
+_VARIABILITY_SUMMARY_TEMPLATE = """
 SELECT COUNT(*) AS item_count, count_if(price_variability > 100) AS critical_count,
        count_if(price_variability > 75 AND price_variability <= 100) AS high_count,
        count_if(price_variability > 25 AND price_variability <= 75) AS moderate_count,
@@ -442,13 +444,13 @@ SELECT COUNT(*) AS item_count, count_if(price_variability > 100) AS critical_cou
 FROM (%ITEMS%)
 """
 
-VARIABILITY_BY_VENDOR_SQL = """
+_VARIABILITY_BY_VENDOR_TEMPLATE = """
 SELECT vendor, COUNT(*) AS item_count, SUM(total_value) AS total_value,
        AVG(price_variability) AS avg_variability, count_if(price_variability > 100) AS critical_count
 FROM (%ITEMS%) GROUP BY vendor
 """
 
-ACTIONABLE_ITEMS_SQL = """
+_ACTIONABLE_ITEMS_TEMPLATE = """
 SELECT CAST(rn AS INTEGER) AS rank, vendor, raw_description, category,
        CASE WHEN length(product) <= 50 THEN product ELSE substr(product, 1, 50) || '...' END AS product_display,
        total_value, price_variability_pct, purchase_count, potential_savings,
@@ -459,13 +461,13 @@ FROM (SELECT *, row_number() OVER (ORDER BY potential_savings DESC NULLS LAST, v
 WHERE rn <= 10
 """
 
-ACTIONABLE_SUMMARY_SQL = """
+_ACTIONABLE_SUMMARY_TEMPLATE = """
 SELECT COALESCE(SUM(potential_savings), 0) AS total_savings, count_if(priority = 'HIGH') AS high_count,
        COUNT(DISTINCT vendor) AS vendor_count, AVG(price_variability_pct) AS avg_variability
 FROM (%ACTIONS%)
 """
 
-QUICK_ACTIONS_SQL = """
+_QUICK_ACTIONS_TEMPLATE = """
 SELECT CASE WHEN priority = 'HIGH' THEN 'this week' ELSE 'this month' END AS timeframe,
        CAST(pos AS INTEGER) AS position, rank, vendor, substr(product_display, 1, 30) || '...' AS short_name
 FROM (SELECT *, row_number() OVER (PARTITION BY priority ORDER BY rank) AS pos FROM (%ACTIONS%))
@@ -473,16 +475,30 @@ WHERE pos <= 3
 """
 
 
-def pricing_sql(template: str, clean_sql: str) -> str:
-    """Expand the nested statements of a pricing check into plain SQL."""
-    pricing = PRODUCT_PRICING_SQL.replace("%CLEAN%", clean_sql)
-    tiers = PRICING_TIERS_SQL.replace("%PRICING%", pricing)
-    items = VARIABLE_ITEMS_SQL.replace("%PRICING%", pricing)
-    actions = ACTIONABLE_ITEMS_SQL.replace("%PRICING%", pricing)
+def _expand(template: str) -> str:
+    """Inline the nested statements a pricing check builds on."""
+    pricing = _PRODUCT_PRICING_TEMPLATE.replace("%CLEAN%", CLEAN_PRODUCT_NAMES_SQL)
+    tiers = _PRICING_TIERS_TEMPLATE.replace("%PRICING%", pricing)
+    items = _VARIABLE_ITEMS_TEMPLATE.replace("%PRICING%", pricing)
+    actions = _ACTIONABLE_ITEMS_TEMPLATE.replace("%PRICING%", pricing)
     return (
         template.replace("%ACTIONS%", actions)
         .replace("%ITEMS%", items)
         .replace("%TIERS%", tiers)
         .replace("%PRICING%", pricing)
-        .replace("%CLEAN%", clean_sql)
+        .replace("%CLEAN%", CLEAN_PRODUCT_NAMES_SQL)
     )
+
+
+PRODUCT_PRICING_SQL = _expand(_PRODUCT_PRICING_TEMPLATE)
+PRICING_TIERS_SQL = _expand(_PRICING_TIERS_TEMPLATE)
+PRICING_TIER_SUMMARY_SQL = _expand(_PRICING_TIER_SUMMARY_TEMPLATE)
+PRICING_REPORT_SQL = _expand(_PRICING_REPORT_TEMPLATE)
+PRICING_HIGHLIGHTS_SQL = _expand(_PRICING_HIGHLIGHTS_TEMPLATE)
+VARIABLE_ITEMS_SQL = _expand(_VARIABLE_ITEMS_TEMPLATE)
+TOP_VARIABLE_ITEMS_SQL = _expand(_TOP_VARIABLE_ITEMS_TEMPLATE)
+VARIABILITY_SUMMARY_SQL = _expand(_VARIABILITY_SUMMARY_TEMPLATE)
+VARIABILITY_BY_VENDOR_SQL = _expand(_VARIABILITY_BY_VENDOR_TEMPLATE)
+ACTIONABLE_ITEMS_SQL = _expand(_ACTIONABLE_ITEMS_TEMPLATE)
+ACTIONABLE_SUMMARY_SQL = _expand(_ACTIONABLE_SUMMARY_TEMPLATE)
+QUICK_ACTIONS_SQL = _expand(_QUICK_ACTIONS_TEMPLATE)

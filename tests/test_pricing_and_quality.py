@@ -7,25 +7,21 @@ from spendlens.sources.tables import load_tables
 from tests.compare import assert_same, duck
 
 
-def _p(sql):
-    return P.pricing_sql(sql, Q.CLEAN_PRODUCT_NAMES_SQL)
-
-
 CASES = [
     (Q.clean_product_names, Q.CLEAN_PRODUCT_NAMES_SQL, ["line_id"]),
     (P.raw_pricing, P.RAW_PRICING_SQL, ["vendor", "description", "category"]),
-    (P.product_pricing, _p(P.PRODUCT_PRICING_SQL), ["vendor", "raw_description", "category"]),
-    (P.pricing_tiers, _p(P.PRICING_TIERS_SQL), ["vendor", "raw_description", "category"]),
-    (P.pricing_tier_summary, _p(P.PRICING_TIER_SUMMARY_SQL), ["vendor"]),
-    (P.pricing_report, _p(P.PRICING_REPORT_SQL), ["vendor", "raw_description", "category"]),
-    (P.pricing_highlights, _p(P.PRICING_HIGHLIGHTS_SQL), ["vendor", "tier", "rank"]),
-    (P.variable_items, _p(P.VARIABLE_ITEMS_SQL), ["vendor", "raw_description", "category"]),
-    (P.top_variable_items, _p(P.TOP_VARIABLE_ITEMS_SQL), ["rank"]),
-    (P.variability_summary, _p(P.VARIABILITY_SUMMARY_SQL), None),
-    (P.variability_by_vendor, _p(P.VARIABILITY_BY_VENDOR_SQL), ["vendor"]),
-    (P.actionable_items, _p(P.ACTIONABLE_ITEMS_SQL), ["rank"]),
-    (P.actionable_summary, _p(P.ACTIONABLE_SUMMARY_SQL), None),
-    (P.quick_actions, _p(P.QUICK_ACTIONS_SQL), ["timeframe", "position"]),
+    (P.product_pricing, P.PRODUCT_PRICING_SQL, ["vendor", "raw_description", "category"]),
+    (P.pricing_tiers, P.PRICING_TIERS_SQL, ["vendor", "raw_description", "category"]),
+    (P.pricing_tier_summary, P.PRICING_TIER_SUMMARY_SQL, ["vendor"]),
+    (P.pricing_report, P.PRICING_REPORT_SQL, ["vendor", "raw_description", "category"]),
+    (P.pricing_highlights, P.PRICING_HIGHLIGHTS_SQL, ["vendor", "tier", "rank"]),
+    (P.variable_items, P.VARIABLE_ITEMS_SQL, ["vendor", "raw_description", "category"]),
+    (P.top_variable_items, P.TOP_VARIABLE_ITEMS_SQL, ["rank"]),
+    (P.variability_summary, P.VARIABILITY_SUMMARY_SQL, None),
+    (P.variability_by_vendor, P.VARIABILITY_BY_VENDOR_SQL, ["vendor"]),
+    (P.actionable_items, P.ACTIONABLE_ITEMS_SQL, ["rank"]),
+    (P.actionable_summary, P.ACTIONABLE_SUMMARY_SQL, None),
+    (P.quick_actions, P.QUICK_ACTIONS_SQL, ["timeframe", "position"]),
     (M.cross_vendor_variability, M.CROSS_VENDOR_VARIABILITY_SQL, ["product", "category"]),
     (M.price_premium, M.PRICE_PREMIUM_SQL, ["description", "category", "vendor", "unit_price"]),
     (M.switching_recommendations, M.SWITCHING_RECOMMENDATIONS_SQL,
