@@ -7,7 +7,7 @@ One-row totals are attached with a broadcast join whose size is one row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,8 +33,10 @@ def vendor_summary(t: SpendTables) -> DataFrame:
         F.sum("total_amount").alias("total_spending"),
         mean_of("total_amount").alias("avg_invoice_value"),
     )
-    total = per_vendor.agg(F.sum("total_spending").alias("_total"))
-    return _attach(per_vendor, total).select(
+    # The total is taken over the aggregated rows (one per supplier), so the
+    # invoices are scanned once.
+    with_total = per_vendor.withColumn("_total", F.sum("total_spending").over(Window.partitionBy()))
+    return with_total.select(
         "vendor",
         "invoice_count",
         "total_spending",
