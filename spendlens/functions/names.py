@@ -6,7 +6,7 @@ name work stays in whole-stage code over the full table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # White space and digits in the Unicode sense.
@@ -35,20 +35,7 @@ def is_metadata_only(c: Column) -> Column:
     return c.rlike(METADATA_ONLY)
 
 
-def clean_product_name(c: Column) -> Column:
-    """Readable product name from an extracted description.
-
-    The first rule that applies wins:
-    1. NULL or empty gives ``Unknown Product``.
-    2. Text that starts with ``<digits> <digits.digits> <digits>``: with four or
-       more tokens, tokens four onward if longer than two characters; with
-       exactly three tokens, the stripped text unchanged.
-    3. Tokens longer than two characters that are neither all digits nor a
-       decimal number, joined by one space, if any.
-    4. The stripped text with white-space runs collapsed, or ``Product``.
-    """
-    t = strip_ws(c)
-    tokens = F.filter(F.split(t, r"(?U)\s+"), lambda x: x != "")
+def _clean_from_parts(c: Column, t: Column, tokens: Column) -> Column:
     n = F.size(tokens)
     lead = t.rlike(_LEAD_METADATA)
     tail = F.array_join(F.slice(tokens, F.lit(4), F.greatest(n - 3, F.lit(1))), " ")
@@ -56,7 +43,7 @@ def clean_product_name(c: Column) -> Column:
         tokens,
         lambda x: (F.length(x) > 2) & ~x.rlike(_ALL_DIGITS) & ~x.rlike(_DECIMAL),
     )
-    collapsed = collapse_ws(t)
+    collapsed = F.array_join(tokens, " ")
     return (
         F.when(c.isNull() | (c == ""), F.lit("Unknown Product"))
         .when(lead & (n >= 4) & (F.length(tail) > 2), tail)
@@ -67,6 +54,38 @@ def clean_product_name(c: Column) -> Column:
     )
 
 
+def with_clean_name(df: DataFrame, source: str, target: str) -> DataFrame:
+    """``df`` plus ``target``, the cleaned name of column ``source``.
+
+    The stripped text and its tokens are computed once as columns of their
+    own, so the rules below them do not repeat the regular expressions.
+    """
+    c = F.col(source)
+    staged = df.withColumn("_clean_t", strip_ws(c)).withColumn(
+        "_clean_tokens", F.filter(F.split(F.col("_clean_t"), r"(?U)\s+"), lambda x: x != "")
+    )
+    return staged.withColumn(
+        target, _clean_from_parts(c, F.col("_clean_t"), F.col("_clean_tokens"))
+    ).drop("_clean_t", "_clean_tokens")
+
+
+def clean_product_name(c: Column) -> Column:
+    """Readable product name from an extracted description.
+
+    The first rule that applies wins:
+    1. NULL or empty gives ``Unknown Product``.
+    2. Text that starts with ``<digits> <digits.digits> <digits>``: with four or
+       more tokens, tokens four onward if longer than two characters; with
+       exactly three tokens, the stripped text unchanged.
+    3. Tokens longer than two characters that are neither all digits nor a
+       decimal number, joined by one space, if any.
+    4. The stripped text with white-space runs collapsed, or ``Product``.
+    """
+    t = strip_ws(c)
+    tokens = F.filter(F.split(t, r"(?U)\s+"), lambda x: x != "")
+    return _clean_from_parts(c, t, tokens)
+
+
 def repair_name(category: Column, unit_price: Column, quantity: Column) -> Column:
     """Replacement name for a metadata-only description.
 

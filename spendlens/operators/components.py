@@ -4,7 +4,8 @@ Raw descriptions are linked when their cleaned names normalise to the same
 text, or when a correction on a line with one description normalises to the
 other. Links go through hub keys (one per normalised name), so a name shared
 by thousands of descriptions adds one edge per description rather than all
-pairs. Components come from the large-star / small-star iteration of Kiveris
+pairs, and descriptions sharing a cleaned-name hub are contracted into it
+before iterating. Components come from the large-star / small-star iteration of Kiveris
 et al., "Connected Components in MapReduce and Beyond" (SoCC 2014): every step
 is a grouped minimum and a join, and each round's edges are checkpointed to
 cut lineage.
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.expr import nonblank
-from spendlens.functions.names import clean_product_name, normalize_name
+from spendlens.functions.names import normalize_name, with_clean_name
 from spendlens.sources.tables import SpendTables
 
 
@@ -64,37 +65,42 @@ def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
 
 
 def product_name_components(t: SpendTables) -> DataFrame:
-    """Each raw description with its component (smallest member) and size."""
+    """Each raw description with its component (smallest member) and size.
+
+    Descriptions with equal normalised cleaned names are one clique, so each
+    description is represented by that name (its hub) and only hubs enter the
+    iteration: a correction links the hub of the corrected line's description
+    to the hubs of every description whose normalised text equals the
+    normalised correction, through a hub for that text.
+    """
     if t.description_fixes is None:
         raise ValueError("product_name_components needs the description_fixes table")
-    nodes = t.line_items.where(nonblank("description")).select("description").distinct()
-    node = F.concat(F.lit("d:"), F.col("description"))
-    by_clean = nodes.select(
-        node.alias("u"), F.concat(F.lit("c:"), normalize_name(clean_product_name(F.col("description")))).alias("v")
+    nodes = with_clean_name(
+        t.line_items.where(nonblank("description")).select("description").distinct(), "description", "_clean"
+    ).select(
+        "description",
+        F.concat(F.lit("c:"), normalize_name(F.col("_clean"))).alias("hub"),
+        F.concat(F.lit("n:"), normalize_name(F.col("description"))).alias("text"),
     )
-    by_norm = nodes.select(node.alias("u"), F.concat(F.lit("n:"), normalize_name(F.col("description"))).alias("v"))
     fixes = t.description_fixes.where(nonblank("new_description")).select("line_id", "new_description")
     fixed = (
         t.line_items.where(nonblank("description"))
+        .select("line_id", "description")
         .join(fixes, "line_id")
-        .select(node.alias("u"), F.concat(F.lit("n:"), normalize_name(F.col("new_description"))).alias("v"))
+        .join(nodes.select("description", "hub"), "description")
+        .select(F.col("hub").alias("u"), F.concat(F.lit("n:"), normalize_name(F.col("new_description"))).alias("v"))
+        .distinct()
     )
-    # A node's own-norm hub only matters when a correction points at it.
-    targets = fixed.select("v").distinct()
-    by_norm = by_norm.join(targets, "v", "left_semi")
-    comp = connected_components(by_clean.unionByName(by_norm).unionByName(fixed))
-    # Hub keys may be the smallest vertex, so components are named by their
-    # smallest description instead.
-    labelled = comp.where(F.col("vertex").startswith("d:")).select(
-        F.substring("vertex", 3, 1 << 30).alias("description"), "component"
+    # A description's own text hub matters only when a correction points at it.
+    targets = fixed.select(F.col("v").alias("text")).distinct()
+    by_text = nodes.join(targets, "text", "left_semi").select(F.col("hub").alias("u"), F.col("text").alias("v"))
+    comp = connected_components(fixed.unionByName(by_text).distinct())
+    hubs = nodes.join(comp.withColumnRenamed("vertex", "hub"), "hub", "left").withColumn(
+        "component", F.coalesce(F.col("component"), F.col("hub"))
     )
-    named = labelled.groupBy("component").agg(
+    named = hubs.groupBy("component").agg(
         F.min("description").alias("name"), F.count(F.lit(1)).alias("component_size")
     )
-    out = labelled.join(named, "component").select(
+    return hubs.join(named, "component").select(
         "description", F.col("name").alias("component"), "component_size"
     )
-    singles = nodes.join(out, "description", "left_anti").select(
-        "description", F.col("description").alias("component"), F.lit(1).cast("bigint").alias("component_size")
-    )
-    return out.unionByName(singles)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.expr import nonblank, parse_invoice_date, top_k, vendor_filter
-from spendlens.functions.names import clean_product_name, is_metadata_only, repair_name
+from spendlens.functions.names import is_metadata_only, repair_name, with_clean_name
 from spendlens.sources.tables import SpendTables
 
 Vendors = Sequence[str] | None
@@ -24,7 +24,7 @@ _LINE_COLS = ["line_id", "filename", "description", "category", "quantity", "uni
 
 def clean_product_names(t: SpendTables) -> DataFrame:
     """Every line with a readable product name stripped of extraction debris."""
-    return t.line_items.select("line_id", "description", clean_product_name(F.col("description")).alias("product"))
+    return with_clean_name(t.line_items.select("line_id", "description"), "description", "product")
 
 
 def _sample_cols() -> list:
