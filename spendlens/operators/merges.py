@@ -76,3 +76,24 @@ def upsert_invoices(target: DataFrame | None, incoming: DataFrame) -> DataFrame:
     cols = ["filename", "vendor", "date", "total_amount", "extracted_at"]
     both = incoming.select(*cols) if target is None else target.select(*cols).unionByName(incoming.select(*cols))
     return latest_invoices(both)
+
+
+# DuckDB statements stating what the merges return.
+APPLY_DESCRIPTION_FIXES_SQL = """
+WITH u AS (SELECT f.* FROM description_fixes f
+           WHERE f.new_description IS NOT NULL AND f.new_description <> ''
+             AND f.line_id IN (SELECT line_id FROM line_items)),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY fixed_at DESC, fix_id DESC) AS rn
+                     FROM u) WHERE rn = 1)
+SELECT l.line_id, l.filename, COALESCE(w.new_description, l.description) AS description, l.category, l.quantity,
+       l.unit_price, l.total_price, w.fix_id AS applied_fix_id
+FROM line_items l LEFT JOIN w USING (line_id)
+"""
+
+INVOICE_UPSERT_SQL = """
+SELECT filename, vendor, date, total_amount, extracted_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY filename ORDER BY extracted_at DESC NULLS LAST, vendor ASC NULLS FIRST,
+                               date ASC NULLS FIRST, total_amount ASC NULLS FIRST) AS rn
+  FROM invoices)
+WHERE rn = 1
+"""

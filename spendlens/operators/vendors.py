@@ -223,3 +223,15 @@ SELECT vendor, category, item_count, total_value, avg_price FROM (
   SELECT *, row_number() OVER (PARTITION BY vendor ORDER BY total_value DESC NULLS LAST, category) AS rn
   FROM ({CATEGORY_BREAKDOWN_SQL})) WHERE rn = 1
 """
+
+_WS = r"[\t\n\x0B\f\r \x{85}\p{Z}]"
+
+VENDOR_NAME_VARIANTS_SQL = rf"""
+WITH v AS (SELECT vendor, COUNT(*) AS invoice_rows,
+                  lower(regexp_replace(regexp_replace(vendor, '^{_WS}+|{_WS}+$', '', 'g'), '{_WS}+', ' ', 'g'))
+                    AS normalized
+           FROM invoices WHERE vendor IS NOT NULL GROUP BY vendor),
+s AS (SELECT normalized, COUNT(*) AS variant_count FROM v WHERE normalized <> '' GROUP BY normalized)
+SELECT v.vendor, v.normalized, v.invoice_rows, s.variant_count FROM v JOIN s USING (normalized)
+WHERE s.variant_count >= 2
+"""

@@ -131,3 +131,12 @@ def load_tables(
         else None
     )
     return SpendTables(with_invoice_date(inv), li, fx)
+
+
+# DuckDB statement stating what loading returns: every invoice row, with its date.
+LOAD_INVOICES_SQL = """
+SELECT filename, vendor, date, total_amount, extracted_at,
+       CASE WHEN regexp_full_match(substr(date, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(try_strptime(substr(date, 1, 10), '%Y-%m-%d') AS DATE) END AS invoice_date
+FROM invoices
+"""

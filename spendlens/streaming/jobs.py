@@ -197,3 +197,23 @@ def fixed_lines(spark: SparkSession, line_items: DataFrame, paths: StreamPaths)
     """The line table with the winning fix of all batches so far applied."""
     logged = spark.read.parquet(paths.updates).drop("batch_id")
     return merges.apply_fixes(line_items, merges.latest_fix_per_line(logged))
+
+
+# DuckDB statements stating the final results of the aggregating streams.
+STREAM_VENDOR_SPEND_SQL = """
+SELECT vendor, COUNT(DISTINCT filename) AS invoice_count, SUM(total_amount) AS total_spending
+FROM invoices WHERE vendor IS NOT NULL AND vendor <> '' AND date IS NOT NULL AND date <> '' GROUP BY vendor
+"""
+
+STREAM_DAILY_SPEND_SQL = """
+SELECT vendor, d AS date, COUNT(DISTINCT filename) AS invoice_count, SUM(total_amount) AS total_spending
+FROM (SELECT *, CASE WHEN regexp_full_match(substr(date, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                     THEN CAST(try_strptime(substr(date, 1, 10), '%Y-%m-%d') AS DATE) END AS d
+      FROM invoices WHERE vendor IS NOT NULL AND vendor <> '' AND date IS NOT NULL AND date <> '')
+GROUP BY vendor, d
+"""
+
+STREAM_DUPLICATE_INVOICES_SQL = """
+SELECT vendor, filename, COUNT(*) AS duplicate_count, MIN(extracted_at) AS first_seen
+FROM invoices WHERE vendor IS NOT NULL AND vendor <> '' GROUP BY vendor, filename HAVING COUNT(*) > 1
+"""
