@@ -13,6 +13,8 @@ from spendlens.sources.tables import SchemaError, SpendTables, load_tables
 
 TS = dt.datetime(2024, 1, 1, 0, 0, 0)
 
+# Invoices and lines made up for the test, with blank, malformed and repeated rows.
+
 INVOICES = [
     ("a1.pdf", "Acme", "2023-01-01", D("100.00"), TS),
     ("a2.pdf", "Acme", "2023-01-02", D("200.00"), TS),
