@@ -20,6 +20,12 @@ def test_matches_oracle(spark, sf001, name, sql, key):
     assert_same(getattr(jobs, name)(spark, sf001), duck(sf001), sql, key)
 
 
+def test_scorecard_matches_oracle(spark, sf001):
+    from spendlens.plans.scorecard import VENDOR_SCORECARD_SQL
+
+    assert_same(jobs.vendor_scorecard(spark, sf001), duck(sf001), VENDOR_SCORECARD_SQL, ["vendor"])
+
+
 def test_strategic_insights_shape(spark, sf001):
     rows = jobs.strategic_insights(spark, sf001).collect()
     kinds = [r.insight_type for r in rows]
