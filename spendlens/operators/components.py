@@ -7,8 +7,8 @@ by thousands of descriptions adds one edge per description rather than all
 pairs, and descriptions sharing a cleaned-name hub are contracted into it
 before iterating. Components come from the large-star / small-star iteration of Kiveris
 et al., "Connected Components in MapReduce and Beyond" (SoCC 2014): every step
-is a grouped minimum and a join, and each round's edges are checkpointed to
-cut lineage.
+is a grouped minimum and a join, and each round's edges are written to the
+shared folder to cut lineage.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.expr import nonblank
 from spendlens.functions.names import normalize_name, with_clean_name
+from spendlens.session import staged
 from spendlens.sources.tables import SpendTables
 
 
@@ -48,20 +49,30 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
     """Map every vertex of an edge list ``(u, v)`` to the smallest vertex of
-    its component. Vertices are strings compared in binary order."""
-    e = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct().checkpoint()
+    its component. Vertices are integers, or strings compared in binary order.
+
+    Each round's edges are written under the shared folder; the iteration ends
+    when their number and the sum of their hashes stay the same.
+    """
+    def state(e: DataFrame) -> tuple:
+        return tuple(e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
+
+    e = staged(edges.select("u", "v").where(F.col("u") != F.col("v")).distinct(), "edges")
+    before = state(e)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.exceptAll(e).unionByName(e.exceptAll(nxt)).limit(1).count()
-        e = nxt
-        if changed == 0:
+        if not before[0]:
             break
+        e = staged(_small_star(_large_star(e)), "edges")
+        now = state(e)
+        if now == before:
+            break
+        before = now
     else:
         raise RuntimeError("connected components did not converge")
     # After convergence every component is a star around its minimum.
     return e.select(F.col("u").alias("vertex"), F.col("v").alias("component")).unionByName(
-        e.select(F.col("v").alias("vertex"), F.col("v").alias("component"))
-    ).distinct()
+        e.select(F.col("v").alias("vertex"), F.col("v").alias("component")).distinct()
+    )
 
 
 def product_name_components(t: SpendTables) -> DataFrame:
@@ -75,12 +86,15 @@ def product_name_components(t: SpendTables) -> DataFrame:
     """
     if t.description_fixes is None:
         raise ValueError("product_name_components needs the description_fixes table")
-    nodes = with_clean_name(
-        t.line_items.where(nonblank("description")).select("description").distinct(), "description", "_clean"
-    ).select(
-        "description",
-        F.concat(F.lit("c:"), normalize_name(F.col("_clean"))).alias("hub"),
-        F.concat(F.lit("n:"), normalize_name(F.col("description"))).alias("text"),
+    nodes = staged(
+        with_clean_name(
+            t.line_items.where(nonblank("description")).select("description").distinct(), "description", "_clean"
+        ).select(
+            "description",
+            F.concat(F.lit("c:"), normalize_name(F.col("_clean"))).alias("hub"),
+            F.concat(F.lit("n:"), normalize_name(F.col("description"))).alias("text"),
+        ),
+        "names",
     )
     fixes = t.description_fixes.where(nonblank("new_description")).select("line_id", "new_description")
     fixed = (
@@ -90,6 +104,8 @@ def product_name_components(t: SpendTables) -> DataFrame:
         .join(nodes.select("description", "hub"), "description")
         .select(F.col("hub").alias("u"), F.concat(F.lit("n:"), normalize_name(F.col("new_description"))).alias("v"))
         .distinct()
+        # A correction to a text that no line carries links nothing.
+        .join(nodes.select(F.col("text").alias("v")).distinct(), "v", "left_semi")
     )
     # A description's own text hub matters only when a correction points at it.
     targets = fixed.select(F.col("v").alias("text")).distinct()
