@@ -17,6 +17,7 @@ Repeated rows are packed like any other; columns other than ``doc_id`` and
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from itertools import islice
@@ -32,8 +33,11 @@ from spendlens.session import staged
 SEQUENCE_TOKENS = 4096
 SEPARATOR_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
+WORD_END = "</w>"
 _GROUP_SEQUENCES = 2000
 _TEXTS_AT_ONCE = 200
+# Letters that stay single letters in lower case.
+_LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+").fullmatch
 
 
 class WordEncoder:
@@ -45,15 +49,30 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_json: str, remembered: int = 600_000):
+        # A Spark task has one core; threads of its own would only wait for it.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for t, i in vocabulary.items() if t.endswith(WORD_END)]] = True
         self._remembered = remembered
         self._ids: dict[str, bytes] = {"": b""}
 
-    def _encode(self, words: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    def _encode(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """The ids of single words. Words of Latin letters alone are encoded as one
+        text, whose ids are cut behind each token that ends a word."""
+        plain = [w for w in words if _LATIN_WORD(w)]
+        other = list(set(words).difference(plain))
+        lines = [" ".join(plain[i : i + 1000]) for i in range(0, len(plain), 1000)]
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
+        ids = np.array([i for line in found for i in line], "<u4")
+        ends = (4 * (np.flatnonzero(self._ends_word[ids]) + 1)).tolist()
+        ids = ids.tobytes()
+        yield from zip(plain, (ids[a:b] for a, b in zip([0, *ends], ends)), strict=True)
+        for w, e in zip(other, self._tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            yield w, np.array(e.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -64,11 +83,11 @@ class WordEncoder:
         new = list(set().union(*split).difference(ids))
         # A full stop or comma behind a Latin letter is a token of its own.
         ends = [
-            w[-1] if len(w) > 1 and w[-1] in ".," and w[-2] < "ɐ" and w[-2].lower().isalpha() else "" for w in new
+            w[-1] if len(w) > 1 and w[-1] in ".," and _LATIN_WORD(w[-2]) else "" for w in new
         ]
         stems = [w[:-1] if e else w for w, e in zip(new, ends)]
         unknown = list(set(stems).union(".,").difference(ids))
-        ids.update(zip(unknown, self._encode(unknown)))
+        ids.update(self._encode(unknown))
         ids.update((w, ids[s] + ids[e]) for w, s, e in zip(new, stems, ends) if e)
         return [b"".join(map(ids.__getitem__, words)) for words in split]
 
