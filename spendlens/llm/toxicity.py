@@ -141,34 +141,49 @@ def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     return fit([w for w, t in zip(words, toxic) if t], [w for w, t in zip(words, toxic) if not t], prior)
 
 
-def _scores(model: ToxicityModel) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = np.full(_BUCKETS, -1, np.int32)
-        place[model.buckets] = np.arange(len(model.buckets))
-        for batch in batches:
-            for block in blocks(batch.column("text")):
-                buckets, first = word_buckets(block)
-                found = place[buckets]
-                at = np.flatnonzero(found >= 0)
-                doc = np.searchsorted(first, at, "right") - 1
-                distinct = np.unique(doc * (len(model.buckets) + 1) + found[at])
-                doc, feature = np.divmod(distinct, len(model.buckets) + 1)
-                z = np.bincount(doc, model.weights[feature], len(block)) + model.bias
-                part = batch.slice(block.first_row, len(block))
-                rest = [part.column(c) for c in part.schema.names if c != "text"]
-                score = pa.array(1 / (1 + np.exp(-np.clip(z, -700, 700))))
-                names = [c for c in part.schema.names if c != "text"]
-                yield pa.RecordBatch.from_arrays([*rest, score], [*names, "score"])
+def _text_scores(model: ToxicityModel) -> Callable[[pa.Array], np.ndarray]:
+    place = np.full(_BUCKETS, -1, np.int32)
+    place[model.buckets] = np.arange(len(model.buckets))
+    width = len(model.buckets) + 1
+
+    def run(texts: pa.Array) -> np.ndarray:
+        out = [np.zeros(0)]
+        for block in blocks(texts):
+            buckets, first = word_buckets(block)
+            found = place[buckets]
+            at = np.flatnonzero(found >= 0)
+            text = np.searchsorted(first, at, "right") - 1
+            text, feature = np.divmod(np.unique(text * width + found[at]), width)
+            z = np.bincount(text, model.weights[feature], len(block)) + model.bias
+            out.append(1 / (1 + np.exp(-np.clip(z, -700, 700))))
+        return np.concatenate(out)
 
     return run
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and toxicity score from 0 to 1 of every document."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores = _text_scores(model)
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(scores(batch.column("text")))], ["doc_id", "score"]
+            )
+
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", F.col("text").cast("string")).mapInArrow(
-        _scores(model), f"doc_id {id_type}, score double"
-    )
+    return documents.select("doc_id", F.col("text").cast("string")).mapInArrow(run, f"doc_id {id_type}, score double")
+
+
+def harmless(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The documents that score below ``threshold``, with all their columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores = _text_scores(model)
+        for batch in batches:
+            yield batch.filter(pa.array(scores(batch.column("text")) < threshold))
+
+    return documents.mapInArrow(run, documents.schema)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
