@@ -44,10 +44,11 @@ _WORD_BYTE[[9, 10, 11, 12, 13, 32]] = False
 _WORD_FACTORS = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 # Shingles a band looks at; longer documents are represented by a hashed share.
-_BAND_FEATURES = 400
+_BAND_FEATURES = 256
 _BAND_GROWTH = 1.25
 _SKETCH = 64
 _NEIGHBOURS = 3
+_BROADCAST_KEYS = 1_000_000  # eight bytes each
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,11 +106,11 @@ def _bands(percent: int, largest: int) -> list[tuple[int, int, int, int]]:
 
 
 def _following(content: np.ndarray, used: np.ndarray) -> np.ndarray:
-    """Sixteen bits of each of the next four parts, the nearest part first."""
+    """Eight bits of each of the next four parts, the nearest part first."""
     out = np.zeros(len(used), np.uint64)
     for step in range(1, 5):
-        out = (out << np.uint64(16)) | (content[(used + step) % len(content)] >> np.uint64(48))
-    return out.view(np.int64)
+        out = (out << np.uint64(8)) | (content[(used + step) % len(content)] >> np.uint64(56))
+    return out.astype(np.uint32).view(np.int32)
 
 
 def _signatures(percent: int):
@@ -158,7 +159,7 @@ def _signatures(percent: int):
 def candidate_pairs(sets: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """Pairs of set keys ``(u, v)`` that share a signature, each pair once."""
     signed = sets.where(F.size("shingles") > 0).select("set_key", "shingles").mapInArrow(
-        _signatures(percent), "signature long, next_parts long, set_key long"
+        _signatures(percent), "signature long, next_parts int, set_key long"
     )
     bucket = Window.partitionBy("signature").orderBy("next_parts", "set_key")
     others = [F.first("set_key").over(bucket), *(F.lag("set_key", i).over(bucket) for i in range(1, _NEIGHBOURS + 1))]
@@ -182,11 +183,11 @@ def verified_links(pairs: DataFrame, sets: DataFrame, percent: int = THRESHOLD_P
     Hopeless pairs go first, by set size and by the 64 lowest shingle hashes,
     whose overlap lies within five standard deviations of the similarity.
     """
-    unique = sets.where(F.size("shingles") > 0).dropDuplicates(["doc_id"])
-    first = unique.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    unique = unique.join(first, ["set_key", "doc_id"], "left_semi")
+    full = sets.where(F.size("shingles") > 0).select("set_key", "shingles")
     small = staged(
-        unique.select("set_key", F.size("shingles").alias("n"), F.slice("shingles", 1, _SKETCH).alias("low")), "sketches"
+        full.select("set_key", F.size("shingles").alias("n"), F.slice("shingles", 1, _SKETCH).alias("low"))
+        .dropDuplicates(["set_key"]),
+        "sketches",
     )
 
     def beside(rows: DataFrame, values: DataFrame) -> DataFrame:
@@ -209,7 +210,9 @@ def verified_links(pairs: DataFrame, sets: DataFrame, percent: int = THRESHOLD_P
         "near-pairs",
     )
     ends = near.select(F.explode(F.array("u", "v")).alias("set_key")).distinct()
-    whole = staged(unique.select("set_key", "shingles").join(ends, "set_key", "left_semi"), "near-sets")
+    if ends.count() <= _BROADCAST_KEYS:
+        ends = F.broadcast(ends)
+    whole = staged(full.join(ends, "set_key", "left_semi").dropDuplicates(["set_key"]), "near-sets")
     shared = F.size(F.array_intersect("shingles_u", "shingles_v"))
     return beside(near, whole).where(
         _similar(shared, F.size("shingles_u"), F.size("shingles_v"), percent)
