@@ -7,8 +7,8 @@ form components.
 Candidates come from PartEnum signatures. Sets as similar as the threshold
 demands can differ in at most ``k`` shingles, where ``k`` follows from the size
 band of the larger set. All shingles are dealt by hash into more than ``k``
-parts, so two such sets agree on the whole content of some parts; the content of
-each part is one signature. A set joins the band of its own size and the bands a
+parts, so two such sets agree on the whole content of some parts. The content of
+each of the ``k + 1`` fullest parts is one signature. A set joins the band of its own size and the bands a
 similar larger partner may lie in. Bands of long documents look at a hash-chosen
 share of the shingle domain, with ``k`` raised by five standard deviations
 (a link at the very threshold is missed there about once in a million).
@@ -16,7 +16,8 @@ share of the shingle domain, with ``k`` raised by five standard deviations
 Documents with equal sets count as one set throughout, so a group of copies of
 any size costs one entry for each task. Within a signature's bucket, sets are
 ordered by the content of the next parts, which puts similar sets side by side;
-each is compared with its neighbours and with the bucket's first set. Every
+each is compared with its neighbour and with the set of the smallest key, then with
+further neighbours that are not in its component yet. Every
 candidate pair is then checked on the whole sets.
 
 Null and empty texts have no shingles and link with nothing. Repeated rows and
@@ -47,7 +48,7 @@ _WORD_FACTORS = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint6
 _BAND_FEATURES = 256
 _BAND_GROWTH = 1.25
 _SKETCH = 64
-_NEIGHBOURS = 3
+_NEIGHBOURS = 4
 _BROADCAST_KEYS = 1_000_000  # eight bytes each
 
 
@@ -131,13 +132,14 @@ def _signatures(percent: int):
                 for band in range(np.searchsorted(tops, len(own)), last + 1):
                     _, bits, differing, parts = bands[band]
                     chosen = own[own >> np.uint64(64 - bits) == 0] if bits else own
+                    part = (chosen % np.uint64(parts)).astype(np.int64)
                     content = np.zeros(parts, np.uint64)
-                    np.add.at(content, (chosen % np.uint64(parts)).astype(np.int64), mix(chosen + np.uint64(band)))
-                    used = np.flatnonzero(content)
-                    # Two sets agree on parts - differing parts at least. Only where both
-                    # have as many empty parts could all of those be empty.
-                    if parts - len(used) >= parts - differing:
-                        used = np.arange(parts)
+                    np.add.at(content, part, mix(chosen + np.uint64(band)))
+                    # Similar sets agree on all but ``differing`` parts. Ordering parts
+                    # by content alone, the fullest first, they also agree on one of
+                    # the first ``differing + 1``; sparse parts say little and go.
+                    fullest = np.lexsort((content, -np.bincount(part, minlength=parts)))
+                    used = fullest[: differing + 1]
                     place = (used + (band << 32)).astype(np.uint64)
                     found.append(
                         (
@@ -157,19 +159,24 @@ def _signatures(percent: int):
 
 
 def candidate_pairs(sets: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
-    """Pairs of set keys ``(u, v)`` that share a signature, each pair once."""
+    """Pairs of set keys ``(u, v)`` that share a signature, each pair once.
+
+    ``is_far`` marks pairs that only stand near each other in a bucket, neither
+    side by side nor with the bucket's smallest key.
+    """
     signed = sets.where(F.size("shingles") > 0).select("set_key", "shingles").mapInArrow(
         _signatures(percent), "signature long, next_parts int, set_key long"
     )
     bucket = Window.partitionBy("signature").orderBy("next_parts", "set_key")
-    others = [F.first("set_key").over(bucket), *(F.lag("set_key", i).over(bucket) for i in range(1, _NEIGHBOURS + 1))]
+    least = F.min("set_key").over(Window.partitionBy("signature"))
+    others = [least, *(F.lag("set_key", i).over(bucket) for i in range(1, _NEIGHBOURS + 1))]
     return (
         signed.select("set_key", F.array(*others).alias("others"))
         .where(F.exists("others", lambda o: o != F.col("set_key")))
-        .select("set_key", F.explode("others").alias("other"))
+        .select("set_key", F.posexplode("others").alias("place", "other"))
         .where(F.col("other") != F.col("set_key"))
-        .select(F.least("set_key", "other").alias("u"), F.greatest("set_key", "other").alias("v"))
-        .distinct()
+        .groupBy(F.least("set_key", "other").alias("u"), F.greatest("set_key", "other").alias("v"))
+        .agg((F.min("place") > 1).alias("is_far"))
     )
 
 
@@ -227,7 +234,16 @@ def near_duplicate_components(documents: DataFrame, percent: int = THRESHOLD_PER
         ),
         "shingle-sets",
     )
-    links = verified_links(staged(candidate_pairs(sets, percent), "pairs"), sets, percent)
+    pairs = staged(candidate_pairs(sets, percent), "pairs")
+    found = connected_components(verified_links(pairs.where("not is_far"), sets, percent))
+    # Far pairs matter only between components: large groups of copies are one by now.
+    apart = pairs.where("is_far").select("u", "v")
+    for side in ("u", "v"):
+        own = found.select(F.col("vertex").alias(side), F.col("component").alias(f"of_{side}"))
+        apart = apart.join(own, side, "left")
+    apart = apart.where(F.coalesce("of_u", "u") != F.coalesce("of_v", "v"))
+    stars = found.select(F.col("vertex").alias("u"), F.col("component").alias("v"))
+    links = stars.unionByName(verified_links(apart, sets, percent))
     parts = connected_components(links).select(F.col("vertex").alias("set_key"), "component")
     keys = sets.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     keys = keys.join(parts, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
