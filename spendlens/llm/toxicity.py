@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.textblocks import TextBlock, blocks
 
-MAX_POSITIVES = 6_000
-MAX_UNLABELLED = 20_000
+MAX_POSITIVES = 4_000
+MAX_UNLABELLED = 12_000
 HELD_OUT_OF = 5
 
 _BUCKETS = 1 << 20
