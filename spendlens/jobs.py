@@ -34,7 +34,8 @@ from spendlens.streaming import jobs as streams
 
 
 def _t(spark: SparkSession, root: str, fixes: bool = False):
-    return load_tables(spark, root, with_fixes=fixes)
+    # ``load_invoices`` is the job that checks every file; analyses trust its verdict.
+    return load_tables(spark, root, with_fixes=fixes, every_file=False)
 
 
 # Loading ---------------------------------------------------------------------
@@ -42,7 +43,7 @@ def _t(spark: SparkSession, root: str, fixes: bool = False):
 
 def load_invoices(spark: SparkSession, root: str) -> DataFrame:
     """Invoices as loaded and checked, with ``invoice_date``."""
-    return _t(spark, root).invoices
+    return load_tables(spark, root).invoices
 
 
 # Portfolio -------------------------------------------------------------------
@@ -351,7 +352,7 @@ def validate_invoices(spark: SparkSession, root: str) -> DataFrame:
 def validate_line_items(spark: SparkSession, root: str) -> DataFrame:
     """Write valid and quarantined lines; return the quarantine."""
     out = fresh_dir(spark, "validate_line_items")
-    return maintenance.write_validated(quality.line_issues(_t(spark, root)), f"{out}/valid", f"{out}/quarantine")
+    return maintenance.write_validated(quality.line_issues(_t(spark, root)), f"{out}/valid", f"{out}/quarantine").drop("category")
 
 
 def repair_writeback(spark: SparkSession, root: str) -> DataFrame:
@@ -393,32 +394,32 @@ def vendor_analysis(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_invoice_ingest(spark: SparkSession, root: str) -> DataFrame:
     paths = streams.StreamPaths(fresh_dir(spark, "stream_invoice_ingest"))
-    streams.ingest_invoices(streams.read_stream(spark, root, "invoices", "invoices.parquet"), paths)
+    streams.ingest_invoices(streams.read_table_stream(spark, root, "invoices"), paths)
     return streams.ingested_invoices(spark, paths)
 
 
 def stream_vendor_spend(spark: SparkSession, root: str) -> DataFrame:
     paths = streams.StreamPaths(fresh_dir(spark, "stream_vendor_spend"))
-    streams.track_vendor_spend(streams.read_stream(spark, root, "invoices", "invoices.parquet"), paths)
+    streams.track_vendor_spend(streams.read_table_stream(spark, root, "invoices"), paths)
     return streams.vendor_spend(spark, paths)
 
 
 def stream_duplicate_invoices(spark: SparkSession, root: str) -> DataFrame:
     paths = streams.StreamPaths(fresh_dir(spark, "stream_duplicate_invoices"))
-    streams.track_duplicates(streams.read_stream(spark, root, "invoices", "invoices.parquet"), paths)
+    streams.track_duplicates(streams.read_table_stream(spark, root, "invoices"), paths)
     return streams.duplicates(spark, paths)
 
 
 def stream_daily_spend(spark: SparkSession, root: str) -> DataFrame:
     paths = streams.StreamPaths(fresh_dir(spark, "stream_daily_spend"))
-    streams.track_daily_spend(streams.read_stream(spark, root, "invoices", "invoices.parquet"), paths)
+    streams.track_daily_spend(streams.read_table_stream(spark, root, "invoices"), paths)
     return streams.daily_spend(spark, paths)
 
 
 def stream_fix_merge(spark: SparkSession, root: str) -> DataFrame:
     line_items = _t(spark, root).line_items
     paths = streams.StreamPaths(fresh_dir(spark, "stream_fix_merge"))
-    fixes = streams.read_stream(spark, root, "description_fixes", "description_fixes.parquet")
+    fixes = streams.read_table_stream(spark, root, "description_fixes")
     streams.track_fixes(fixes, line_items, paths)
     return streams.fixed_lines(spark, line_items, paths)
 

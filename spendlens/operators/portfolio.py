@@ -7,7 +7,7 @@ One-row totals are attached with a broadcast join whose size is one row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,9 +33,7 @@ def vendor_summary(t: SpendTables) -> DataFrame:
         F.sum("total_amount").alias("total_spending"),
         mean_of("total_amount").alias("avg_invoice_value"),
     )
-    # The total is taken over the aggregated rows (one per supplier), so the
-    # invoices are scanned once.
-    with_total = per_vendor.withColumn("_total", F.sum("total_spending").over(Window.partitionBy()))
+    with_total = _attach(per_vendor, per_vendor.agg(F.sum("total_spending").alias("_total")))
     return with_total.select(
         "vendor",
         "invoice_count",
@@ -52,7 +50,7 @@ def portfolio_kpis(t: SpendTables, summary: DataFrame | None = None) -> DataFram
     s = summary if summary is not None else vendor_summary(t)
     return s.agg(
         F.coalesce(F.sum("total_spending"), F.lit(0)).cast("decimal(38,4)").alias("total_spending"),
-        F.sum("invoice_count").cast("bigint").alias("total_invoices"),
+        F.coalesce(F.sum("invoice_count"), F.lit(0)).cast("bigint").alias("total_invoices"),
         F.count(F.lit(1)).alias("active_vendors"),
     ).withColumn("avg_per_invoice", ratio(F.col("total_spending"), F.col("total_invoices")))
 

@@ -172,12 +172,12 @@ def line_issues(t: SpendTables) -> DataFrame:
             q.isNotNull() & p.isNotNull() & tp.isNotNull() & (F.abs(tp - q * p) > F.lit(0.01)),
         ),
     )
-    return li.select("line_id", "filename", "description", "quantity", "unit_price", "total_price", issues.alias("issues"))
+    return li.select(*t.line_items.columns, issues.alias("issues"))
 
 
 def validate_line_items(t: SpendTables) -> DataFrame:
     """Lines that are orphaned, lack text or carry unusable prices, with reasons."""
-    return line_issues(t).where(F.size("issues") > 0)
+    return line_issues(t).where(F.size("issues") > 0).drop("category")
 
 
 def invoice_reconciliation(t: SpendTables, tolerance: float = 0.01) -> DataFrame:

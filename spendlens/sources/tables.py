@@ -68,11 +68,32 @@ def conform(df: DataFrame, wanted: T.StructType, table: str) -> DataFrame:
     )
 
 
-def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read one table, checking the file schema before applying the declared one."""
+def check_files(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> None:
+    """Raise ``SchemaError`` if any file of a table lacks a required column.
+
+    A column that a file lacks reads as NULL in all its rows, so one distributed
+    count finds the files to look at; only their own schemas are then read.
+    """
+    rows = spark.read.format(fmt).load(path)
+    if len(rows.inputFiles()) < 2:
+        return
+    names = [f.name for f in S.SCHEMAS[table].fields]
+    filled = rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.least(*[F.count(F.col(n)) for n in names]).alias("filled")
+    )
+    for r in filled.where("filled = 0").collect():
+        check_columns(spark.read.format(fmt).load(r["file"]).schema, S.SCHEMAS[table], f"{table} ({r['file']})")
+
+
+def read_table(
+    spark: SparkSession, path: str, table: str, fmt: str = "parquet", every_file: bool = True
+) -> DataFrame:
+    """Read one table, checking the file schemas before applying the declared one."""
     wanted = S.SCHEMAS[table]
     found = spark.read.format(fmt).load(path).schema
     check_columns(found, wanted, table)
+    if every_file:
+        check_files(spark, path, table, fmt)
     if found == wanted:
         return spark.read.format(fmt).schema(wanted).load(path)
     return conform(spark.read.format(fmt).load(path), wanted, table)
@@ -119,14 +140,17 @@ class SpendTables:
 
 
 def load_tables(
-    spark: SparkSession, root: str, fmt: str = "parquet", with_fixes: bool = False
+    spark: SparkSession, root: str, fmt: str = "parquet", with_fixes: bool = False, every_file: bool = True
 ) -> SpendTables:
-    """Load ``invoices`` and ``line_items`` (and the fix feed) from ``root``."""
+    """Load ``invoices`` and ``line_items`` (and the fix feed) from ``root``.
+
+    ``every_file=False`` looks at one file's schema only, for tables checked before.
+    """
     ext = "" if fmt != "parquet" else ".parquet"
-    inv = read_table(spark, f"{root}/invoices{ext}", "invoices", fmt)
-    li = read_table(spark, f"{root}/line_items{ext}", "line_items", fmt)
+    inv = read_table(spark, f"{root}/invoices{ext}", "invoices", fmt, every_file)
+    li = read_table(spark, f"{root}/line_items{ext}", "line_items", fmt, every_file)
     fx = (
-        read_table(spark, f"{root}/description_fixes{ext}", "description_fixes", fmt)
+        read_table(spark, f"{root}/description_fixes{ext}", "description_fixes", fmt, every_file)
         if with_fixes
         else None
     )

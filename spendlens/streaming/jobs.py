@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendlens import schema as S
+from spendlens.sources.tables import read_table
 from spendlens.functions.expr import nonblank, parse_invoice_date
 from spendlens.operators import merges
 
@@ -63,6 +64,20 @@ def read_stream(spark: SparkSession, folder: str, table: str, pattern: str | Non
     return r.parquet(folder)
 
 
+def read_table_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The files of a table under ``root`` as a stream, after checking those present.
+
+    A table is a folder of part files or one file; streams read folders only, so a
+    single file is picked by name from its parent.
+    """
+    path = f"{root}/{table}.parquet"
+    read_table(spark, path, table)
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{table}.parquet"):
+        return read_stream(spark, root, table, f"{table}.parquet")
+    return read_stream(spark, path, table)
+
+
 def _run(writer, available_now: bool) -> StreamingQuery:
     q = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:

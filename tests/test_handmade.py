@@ -153,9 +153,9 @@ NAME_CASES = [
     (None, "Unknown Product"),
     ("", "Unknown Product"),
     ("   ", "Product"),
-    ("0 1.00 1904914 OAT MILK 6 CT", "OAT MILK 6 CT"),
-    ("0 10.00 524589", "0 10.00 524589"),
-    (" 0  10.00  524589 ", "0  10.00  524589"),
+    ("0 1.00 3120457 OAT MILK 6 CT", "OAT MILK 6 CT"),
+    ("0 10.00 618203", "0 10.00 618203"),
+    (" 0  10.00  618203 ", "0  10.00  618203"),
     ("0 1.00 123 AB", "0 1.00 123 AB"),
     ("0 1.00 123X AB", "123X"),
     ("0 1.00 123 A B", "A B"),
@@ -205,14 +205,14 @@ def test_clean_names_match_python_on_real_text(spark, sf001):
     assert not bad[:5]
 
 
-def test_published_totals(spark):
+def test_shares_of_seven_suppliers(spark):
     # Seven suppliers with one dated invoice each, amounts made up for the test.
-    amounts = [D("18481.86"), D("12912.06"), D("6946.73"), D("4073.46"), D("2520.00"), D("1634.74"), D("1049.76")]
+    amounts = [D(19000), D(13500), D(7500), D(4500), D(3000), D(1400), D(1100)]
     inv = [(f"f{i}.pdf", f"V{i}", "2024-01-01", a, TS) for i, a in enumerate(amounts)]
     tt = SpendTables.from_frames(spark.createDataFrame(inv, S.INVOICES), spark.createDataFrame([], S.LINE_ITEMS))
     pct = [r.percentage for r in portfolio.vendor_summary(tt).orderBy(F.desc("total_spending")).collect()]
-    assert pct == [38.8, 27.1, 14.6, 8.6, 5.3, 3.4, 2.2]
-    assert portfolio.portfolio_kpis(tt).first().total_spending == D("47618.61")
+    assert pct == [38.0, 27.0, 15.0, 9.0, 6.0, 2.8, 2.2]
+    assert portfolio.portfolio_kpis(tt).first().total_spending == D(50000)
     assert not portfolio.concentration_risk(tt).first().concentrated
     assert portfolio.negotiation_targets(tt).count() == 7
     assert {r.rule for r in portfolio.strategy_rules(tt).collect()} == {"consolidate", "volume_leverage"}
