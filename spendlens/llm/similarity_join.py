@@ -16,9 +16,12 @@ share of the shingle domain, with ``k`` raised by five standard deviations
 Documents with equal sets count as one set throughout, so a group of copies of
 any size costs one entry for each task. Within a signature's bucket, sets are
 ordered by the content of the next parts, which puts similar sets side by side;
-each is compared with its neighbour and with the set of the smallest key, then with
-further neighbours that are not in its component yet. Every
-candidate pair is then checked on the whole sets.
+each is compared with its neighbour and with the set of the smallest key. That joins
+most groups. Buckets of three or more sets that still hold several components are
+crowds around a common passage; their sets are matched across components by their
+rarest shingles, one of which any two similar sets share, so no link between
+components is lost however full a bucket is. Every candidate pair is checked on the
+whole sets.
 
 Null and empty texts have no shingles and link with nothing. Repeated rows and
 further columns change nothing; a null ``doc_id`` keeps its row.
@@ -30,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlens.llm.textblocks import blocks, mix
@@ -48,7 +51,6 @@ _WORD_FACTORS = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint6
 _BAND_FEATURES = 256
 _BAND_GROWTH = 1.25
 _SKETCH = 64
-_NEIGHBOURS = 4
 _BROADCAST_KEYS = 1_000_000  # eight bytes each
 
 
@@ -158,25 +160,90 @@ def _signatures(percent: int):
     return run
 
 
-def candidate_pairs(sets: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
-    """Pairs of set keys ``(u, v)`` that share a signature, each pair once.
+def shared_signatures(sets: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
+    """Sets that share a signature with another set, one row for each such signature.
 
-    ``is_far`` marks pairs that only stand near each other in a bucket, neither
-    side by side nor with the bucket's smallest key.
+    ``partners`` holds the smallest key of the signature's bucket and the set before
+    this one in the order of the next parts.
     """
     signed = sets.where(F.size("shingles") > 0).select("set_key", "shingles").mapInArrow(
         _signatures(percent), "signature long, next_parts int, set_key long"
     )
-    bucket = Window.partitionBy("signature").orderBy("next_parts", "set_key")
-    least = F.min("set_key").over(Window.partitionBy("signature"))
-    others = [least, *(F.lag("set_key", i).over(bucket) for i in range(1, _NEIGHBOURS + 1))]
+    bucket = Window.partitionBy("signature")
+    # Several tasks may have written the same set, so a partner can be the set itself.
+    return signed.select(
+        "signature",
+        "set_key",
+        F.array(F.min("set_key").over(bucket), F.lag("set_key").over(bucket.orderBy("next_parts", "set_key"))).alias("partners"),
+        F.max("set_key").over(bucket).alias("largest"),
+    ).where(F.col("partners")[0] != F.col("largest")).drop("largest")
+
+
+def _pair(one: str, other: str) -> list[Column]:
+    return [F.least(one, other).alias("u"), F.greatest(one, other).alias("v")]
+
+
+def bucket_pairs(shared: DataFrame) -> DataFrame:
+    """Each set with its partners in every bucket as ``(u, v)``, each pair once."""
+    partners = shared.select("set_key", F.explode("partners").alias("other"))
+    return partners.where("other != set_key").select(*_pair("set_key", "other")).distinct()
+
+
+def crowded_sets(shared: DataFrame, components: DataFrame) -> DataFrame:
+    """``set_key`` and ``component`` of sets in buckets of three or more that hold several components."""
+    members = shared.join(components, "set_key", "left").select(
+        "signature", "set_key", F.coalesce("component", "set_key").alias("component")
+    )
+    crowds = (
+        members.groupBy("signature")
+        .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("n > 2 and low != high")
+    )
+    return members.join(crowds, "signature", "left_semi").select("set_key", "component").distinct()
+
+
+def pairs_across_components(sets: DataFrame, crowd: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
+    """Pairs ``(u, v)`` of the crowd's sets in different components that may reach the threshold.
+
+    Ordered from the rarest shingle to the most common, two similar sets share one of
+    their first ``n - ceil(n * percent / 100) + 1``. Shingles that only one component
+    has link nothing new. For each other shingle, the sets outside its largest
+    component meet all sets, so the members of a large group never meet each other.
+    """
+    whole = sets.where(F.size("shingles") > 0).dropDuplicates(["set_key"]).join(crowd, "set_key")
+    shingles = whole.select("set_key", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = (
+        shingles.groupBy("shingle")
+        .agg(F.count("*").alias("n_sets"), (F.min("component") != F.max("component")).alias("is_mixed"))
+        .where("n_sets > 1")
+    )
+    own = Window.partitionBy("set_key")
+    place = F.row_number().over(own.orderBy("n_sets", "shingle"))
+    # Shingles of one set only come first in the order and were left out above.
+    placed = shingles.join(common, "shingle").withColumn("place", F.col("n") - F.count("*").over(own) + place)
+    first = staged(
+        placed.where(F.col("is_mixed") & (F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)).select(
+            "shingle", "set_key", "component", "n", "place"
+        ),
+        "rare-shingles",
+    )
+    largest = (
+        first.groupBy("shingle", "component")
+        .count()
+        .groupBy("shingle")
+        .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components"))
+        .where("components > 1")
+    )
+    outside = first.join(largest, "shingle").where("component != main").select(
+        "shingle", *[F.col(c).alias(f"{c}_o") for c in ("set_key", "component", "n", "place")]
+    )
+    still_shared = F.least(F.col("n") - F.col("place"), F.col("n_o") - F.col("place_o")) + 1
     return (
-        signed.select("set_key", F.array(*others).alias("others"))
-        .where(F.exists("others", lambda o: o != F.col("set_key")))
-        .select("set_key", F.posexplode("others").alias("place", "other"))
-        .where(F.col("other") != F.col("set_key"))
-        .groupBy(F.least("set_key", "other").alias("u"), F.greatest("set_key", "other").alias("v"))
-        .agg((F.min("place") > 1).alias("is_far"))
+        first.join(outside, "shingle")
+        .where("component != component_o")
+        .where(_similar(still_shared, F.col("n"), F.col("n_o"), percent))
+        .select(*_pair("set_key", "set_key_o"))
+        .distinct()
     )
 
 
@@ -184,18 +251,20 @@ def _similar(shared, size_u, size_v, percent: int):
     return shared * 100 >= (size_u + size_v - shared) * percent
 
 
-def verified_links(pairs: DataFrame, sets: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
+def _sketches(sets: DataFrame) -> DataFrame:
+    """Size and lowest shingle hashes of each set."""
+    low = F.slice("shingles", 1, _SKETCH).alias("low")
+    rows = sets.where(F.size("shingles") > 0).select("set_key", F.size("shingles").alias("n"), low)
+    return staged(rows.dropDuplicates(["set_key"]), "sketches")
+
+
+def verified_links(pairs: DataFrame, sets: DataFrame, sketches: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """The pairs whose whole sets reach the threshold.
 
     Hopeless pairs go first, by set size and by the 64 lowest shingle hashes,
     whose overlap lies within five standard deviations of the similarity.
     """
     full = sets.where(F.size("shingles") > 0).select("set_key", "shingles")
-    small = staged(
-        full.select("set_key", F.size("shingles").alias("n"), F.slice("shingles", 1, _SKETCH).alias("low"))
-        .dropDuplicates(["set_key"]),
-        "sketches",
-    )
 
     def beside(rows: DataFrame, values: DataFrame) -> DataFrame:
         """Attach the values of both sets to each pair."""
@@ -210,7 +279,7 @@ def verified_links(pairs: DataFrame, sets: DataFrame, percent: int = THRESHOLD_P
     share = percent / 100
     slack = 5 * (share * (1 - share) / _SKETCH) ** 0.5
     near = staged(
-        beside(pairs, small)
+        beside(pairs, sketches)
         .where(F.least("n_u", "n_v") * 100 >= F.greatest("n_u", "n_v") * percent)
         .where(common >= F.size(lowest) * (share - slack))
         .select("u", "v"),
@@ -234,16 +303,13 @@ def near_duplicate_components(documents: DataFrame, percent: int = THRESHOLD_PER
         ),
         "shingle-sets",
     )
-    pairs = staged(candidate_pairs(sets, percent), "pairs")
-    found = connected_components(verified_links(pairs.where("not is_far"), sets, percent))
-    # Far pairs matter only between components: large groups of copies are one by now.
-    apart = pairs.where("is_far").select("u", "v")
-    for side in ("u", "v"):
-        own = found.select(F.col("vertex").alias(side), F.col("component").alias(f"of_{side}"))
-        apart = apart.join(own, side, "left")
-    apart = apart.where(F.coalesce("of_u", "u") != F.coalesce("of_v", "v"))
-    stars = found.select(F.col("vertex").alias("u"), F.col("component").alias("v"))
-    links = stars.unionByName(verified_links(apart, sets, percent))
+    sketches = _sketches(sets)
+    shared = staged(shared_signatures(sets, percent), "shared-signatures")
+    found = connected_components(verified_links(bucket_pairs(shared), sets, sketches, percent))
+    found = found.select(F.col("vertex").alias("set_key"), "component")
+    crowd = staged(crowded_sets(shared, found), "crowded-sets")
+    across = verified_links(pairs_across_components(sets, crowd, percent), sets, sketches, percent)
+    links = found.select(F.col("set_key").alias("u"), F.col("component").alias("v")).unionByName(across)
     parts = connected_components(links).select(F.col("vertex").alias("set_key"), "component")
     keys = sets.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     keys = keys.join(parts, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))

@@ -54,7 +54,9 @@ def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_components_match_all_pairs(documents, texts, nothing):
+def _components(texts):
+    """Set size and smallest similar document of each text, by comparing all pairs."""
+
     def shingles(t):
         w = re.findall(r"[^\x20\x09-\x0d]+", (t or "").translate({c: c + 32 for c in range(65, 91)}))
         return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
@@ -66,11 +68,30 @@ def test_components_match_all_pairs(documents, texts, nothing):
             if a and b and 100 * len(a & b) >= 80 * len(a | b):
                 old, new = max(label[i], label[j]), min(label[i], label[j])
                 label = [new if x == old else x for x in label]
+    return {i: (len(s), label[i]) for i, s in enumerate(sets)}
+
+
+def test_components_match_all_pairs(documents, texts, nothing):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity_join.near_duplicate_components(documents).collect()}
-    assert got == {i: (len(s), label[i]) for i, s in enumerate(sets)}
+    assert got == _components(texts)
     assert similarity_join.near_duplicate_components(nothing).count() == 0
 
 
+def test_links_are_found_in_crowds_around_a_passage(spark):
+    # Made-up words: most of each text is one passage, and the tails overlap in steps.
+    rng = random.Random(9)
+    passage = " ".join(f"p{i}" for i in range(30))
+    tails = [[f"t{rng.randrange(10**6)}" for _ in range(rng.randint(4, 14))] for _ in range(150)]
+    tails += [t[: len(t) - rng.randint(1, 4)] + [f"e{i}"] for i, t in enumerate(tails)]
+    texts = [f"{passage} {' '.join(t)}" for t in tails]
+    rng.shuffle(texts)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity_join.near_duplicate_components(frame).collect()}
+    want = _components(texts)
+    assert 1 < len({label for _, label in want.values()}) < len(texts)
+    assert got == want
+
+
 def test_shards_are_even_and_keep_copies_together(documents, texts, nothing):
     rows = sharding.assign_shards(documents, 4).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
