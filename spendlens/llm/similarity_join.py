@@ -203,26 +203,32 @@ def crowded_sets(shared: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def pairs_across_components(sets: DataFrame, crowd: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
-    """Pairs ``(u, v)`` of the crowd's sets in different components that may reach the threshold.
+    """Pairs ``(u, v)`` of sets in different components that may reach the threshold.
+
+    ``crowd`` names the sets to look at, with their ``component`` and size ``n``.
 
     Ordered from the rarest shingle to the most common, two similar sets share one of
     their first ``n - ceil(n * percent / 100) + 1``. Shingles that only one component
     has link nothing new. For each other shingle, the sets outside its largest
     component meet all sets, so the members of a large group never meet each other.
     """
-    whole = sets.where(F.size("shingles") > 0).dropDuplicates(["set_key"]).join(crowd, "set_key")
-    shingles = whole.select("set_key", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    whole = sets.where(F.size("shingles") > 0).join(crowd, "set_key", "left_semi").dropDuplicates(["set_key"])
+    # The count and the join below both read this one shuffle; sizes and components join later.
+    shingles = whole.select("set_key", F.explode("shingles").alias("shingle")).repartition("shingle")
     common = (
         shingles.groupBy("shingle")
-        .agg(F.count("*").alias("n_sets"), (F.min("component") != F.max("component")).alias("is_mixed"))
-        .where("n_sets > 1")
+        .agg(F.count("*").alias("n_sets"), F.min("set_key").alias("low"), F.max("set_key").alias("high"))
+        .where("low != high")
+        .select("shingle", "n_sets")
     )
     own = Window.partitionBy("set_key")
     place = F.row_number().over(own.orderBy("n_sets", "shingle"))
     # Shingles of one set only come first in the order and were left out above.
-    placed = shingles.join(common, "shingle").withColumn("place", F.col("n") - F.count("*").over(own) + place)
+    placed = shingles.join(common, "shingle").join(crowd, "set_key").withColumn(
+        "place", F.col("n") - F.count("*").over(own) + place
+    )
     first = staged(
-        placed.where(F.col("is_mixed") & (F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)).select(
+        placed.where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).select(
             "shingle", "set_key", "component", "n", "place"
         ),
         "rare-shingles",
@@ -307,7 +313,8 @@ def near_duplicate_components(documents: DataFrame, percent: int = THRESHOLD_PER
     shared = staged(shared_signatures(sets, percent), "shared-signatures")
     found = connected_components(verified_links(bucket_pairs(shared), sets, sketches, percent))
     found = found.select(F.col("vertex").alias("set_key"), "component")
-    crowd = staged(crowded_sets(shared, found), "crowded-sets")
+    crowd = crowded_sets(shared, found).join(sketches.select("set_key", "n"), "set_key")
+    crowd = staged(crowd, "crowded-sets")
     across = verified_links(pairs_across_components(sets, crowd, percent), sets, sketches, percent)
     links = found.select(F.col("set_key").alias("u"), F.col("component").alias("v")).unionByName(across)
     parts = connected_components(links).select(F.col("vertex").alias("set_key"), "component")
