@@ -212,7 +212,10 @@ def pairs_across_components(sets: DataFrame, crowd: DataFrame, percent: int = TH
     has link nothing new. For each other shingle, the sets outside its largest
     component meet all sets, so the members of a large group never meet each other.
     """
-    whole = sets.where(F.size("shingles") > 0).join(crowd, "set_key", "left_semi").dropDuplicates(["set_key"])
+    keys = crowd.select("set_key")
+    if keys.count() <= _BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    whole = sets.where(F.size("shingles") > 0).join(keys, "set_key", "left_semi")
     # The count and the join below both read this one shuffle; sizes and components join later.
     shingles = whole.select("set_key", F.explode("shingles").alias("shingle")).repartition("shingle")
     common = (
@@ -221,16 +224,14 @@ def pairs_across_components(sets: DataFrame, crowd: DataFrame, percent: int = TH
         .where("low != high")
         .select("shingle", "n_sets")
     )
-    own = Window.partitionBy("set_key")
-    place = F.row_number().over(own.orderBy("n_sets", "shingle"))
-    # Shingles of one set only come first in the order and were left out above.
-    placed = shingles.join(common, "shingle").join(crowd, "set_key").withColumn(
-        "place", F.col("n") - F.count("*").over(own) + place
-    )
+    # Places count from the end, since shingles of one set only come first in the order
+    # and were left out above. A set that several tasks wrote has equal rows, hence the dense rank.
+    from_end = F.dense_rank().over(Window.partitionBy("set_key").orderBy(F.desc("n_sets"), F.desc("shingle")))
+    placed = shingles.join(common, "shingle").join(crowd, "set_key").withColumn("place", F.col("n") + 1 - from_end)
     first = staged(
         placed.where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).select(
             "shingle", "set_key", "component", "n", "place"
-        ),
+        ).distinct(),
         "rare-shingles",
     )
     largest = (
