@@ -1,4 +1,4 @@
-from spendlens.llm.quotations import conversations
+from spendlens.llm.quotations import conversations, linked_replies
 
 
 def test_replies_follow_their_quotes(spark):
@@ -22,3 +22,36 @@ def test_replies_follow_their_quotes(spark):
         "f": ("f", None, 0, 0),
     }
     assert got["c"].text == "found it" and got["f"].text == ""
+
+
+def test_replies_to_repeated_texts_stay_in_their_thread(spark):
+    # Made-up messages: two threads run at the same time and share their texts; "n" quotes a blank reply.
+    rows = [
+        ("a", 1, "is the printer broken?"),
+        ("k", 2, "is the lift broken?"),
+        ("b", 3, "> is the printer broken?\nyes, since monday\nsorry"),
+        ("l", 4, "> is the lift broken?\nyes, since monday\nsorry"),
+        ("c", 5, "> > is the printer broken?\n> yes, since monday\n> sorry\nthanks"),
+        ("m", 6, "> > is the lift broken?\n> yes, since monday\nwho repairs it?"),
+        ("p", 7, "yes, since monday"),
+        ("q", 8, "> yes, since monday\n> sorry\nok"),
+        ("r", 9, "> yes, since monday\nreally?"),
+        ("s", 10, "> who repairs it?"),
+        ("n", 11, "> > who repairs it?\nyour reply is blank"),
+    ]
+    got = conversations(spark.createDataFrame(rows, "message_id string, sent_at int, text string")).collect()
+    assert {r.message_id: r.parent_id for r in got} == {
+        "a": None, "k": None, "b": "a", "l": "k", "c": "b", "m": "l", "p": None, "q": "l", "r": "p", "s": "m", "n": "s",
+    }
+
+
+def test_a_text_that_most_messages_share_finds_the_latest(spark):
+    # Made-up messages: one text is written and quoted so often that several tasks share it.
+    rows = [(f"{i:05d}", i, "> good morning\nwell" if i % 3 == 2 else "good morning") for i in range(6000)]
+    frame = spark.createDataFrame(rows, "message_id string, sent_at int, text string").repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.message_id: r.parent_id for r in linked_replies(frame).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == {m: f"{i - 1:05d}" if i % 3 == 2 else None for m, i, _ in rows}
