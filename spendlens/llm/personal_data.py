@@ -4,8 +4,9 @@ Regular expressions propose spans, validators confirm them, and words nearby
 adjust a score. Four kinds always count once their validator agrees: e-mail
 addresses, IPv4 addresses with parts up to 255, card numbers of 12 to 19 digits
 that pass the Luhn check, and international phone numbers of 9 to 15 digits. Bank
-account numbers (IBAN) must pass the mod-97 check. Numbers written like a US social
-security number count only where a word nearby speaks for them.
+account numbers (IBAN) have the length their country sets, so words or digits that
+follow are not taken in, and must pass the mod-97 check. Numbers written like a US social
+security number count only where a word nearby, before or after, speaks for them.
 
 Offsets count code points; ``end`` is exclusive. A text is cut at the matches of an
 expression, and the lengths of the pieces give the places. Long runs of digits or
@@ -29,13 +30,26 @@ CONTEXT_CHARS = 40
 MIN_SCORE = 0.5
 
 _JOIN = ""  # stands for a separator inside a run
+# Length of account numbers by country.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(
+    [rf"(?:{codes})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}(?![0-9])" for length, codes in _IBAN_COUNTRIES.items()]
+    # Other codes have no known length: the whole run counts.
+    + [rf"(?!{'|'.join(_IBAN_COUNTRIES.values())})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]){{11,30}}(?![A-Za-z0-9])"]
+)
 _LOCAL = f"[A-Za-z0-9_%+{_JOIN}.-]"
 _PATTERNS = {
     "email": rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++{_JOIN}[A-Za-z0-9{_JOIN}-]++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": rf"[0-9](?:{_JOIN}?[0-9]){{11}}[0-9{_JOIN}]*+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
+    # Takes only the first four characters, so a number that starts within a rejected one is still found.
+    "iban": rf"(?<![A-Za-z0-9])(?=({_IBAN}))[A-Z]{{2}}[0-9]{{2}}",
     "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
 }
 # A cheap test that a text can hold the kind at all.
@@ -70,17 +84,18 @@ def _spans(text: Column, kind: str) -> Column:
     if kind in _INNER:
         read = F.regexp_replace(F.translate(text, _JOIN, ""), _INNER[kind], _JOIN)
     between = F.transform(F.split(read, _PATTERNS[kind], -1), F.length)
-    matches = F.regexp_extract_all(read, F.lit(_PATTERNS[kind]), F.lit(0))
+    values = F.regexp_extract_all(read, F.lit(_PATTERNS[kind]), F.lit(1 if kind == "iban" else 0))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
 
     def step(state: Column, pair: Column) -> Column:
         begin = state["at"] + pair["gap"]
-        end = begin + F.length(pair["match"])
-        own = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), pair["match"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(own)).alias("spans"))
+        end = begin + F.length(pair["value"])
+        own = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), pair["value"].alias("value"))
+        taken = F.lit(4) if kind == "iban" else F.length(pair["value"])
+        return F.struct((begin + taken).alias("at"), F.concat(state["spans"], F.array(own)).alias("spans"))
 
     pairs = F.zip_with(
-        F.slice(between, 1, F.size(matches)), matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match"))
+        F.slice(between, 1, F.size(values)), values, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value"))
     )
     found = F.aggregate(pairs, start, step, lambda state: state["spans"])
     return F.when(text.rlike(_HINTS[kind]), found).otherwise(F.array().cast(_SPANS))
@@ -125,11 +140,12 @@ def _is_valid(kind: str, value: Column) -> Column:
 
 
 def _scored(text: Column, kind: str, spans: Column) -> Column:
-    """The valid spans with their score; a telling word just before adds 0.3."""
+    """The valid spans with their score; a telling word just before or after adds 0.3."""
 
     def score(span: Column) -> Column:
         first = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        near = F.lower(F.substr(text, first + 1, span["start"] - first))
+        before = F.substr(text, first + 1, span["start"] - first)
+        near = F.lower(F.concat_ws("\n", before, F.substr(text, span["end"] + 1, F.lit(CONTEXT_CHARS))))
         points = F.lit(_SCORES[kind]) + F.when(near.rlike(_CONTEXT[kind]), 0.3).otherwise(0.0)
         return F.struct(
             span["start"].alias("start"),

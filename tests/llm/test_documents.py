@@ -202,6 +202,19 @@ def test_masking_and_context(spark):
     assert got == {1: "IBAN [IBAN], ssn [SSN], part 00, ref GB83 WEST 1234 5698 7654 32", 2: "part 123-45-6789", 3: None}
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Made-up sentences around the usual documentation examples.
+    rows = {
+        "IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX": "IBAN [IBAN] BIC COBADEFFXXX",
+        "GB82WEST12345698765432 2024-01-01": "[IBAN] 2024-01-01",
+        "order NO12 DE89370400440532013000EUR": "order NO12 [IBAN]EUR",
+        "DE893704004405320130001": "DE893704004405320130001",
+        "123-45-6789 is my social security number": "[SSN] is my social security number",
+    }
+    frame = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert [r.text for r in personal_data.masked(frame).orderBy("doc_id").collect()] == list(rows.values())
+
+
 @pytest.mark.parametrize("crowd", [20_000, 2])
 def test_repeated_passages_match_all_windows(documents, texts, nothing, monkeypatch, crowd):
     monkeypatch.setattr(repeated_passages, "_CROWD", crowd)
