@@ -4,6 +4,9 @@ Five stages run in order: toxic documents go, one document of each group of
 near-duplicates stays, documents with benchmark passages go, personal data is
 masked, and what is left is packed into sequences of 4096 tokens. Each stage reads
 the Parquet table that the one before it wrote.
+
+Document ids may be missing or repeated, so the first stage gives every row a key of
+its own, and later stages accept and reject rows by that key.
 """
 
 from __future__ import annotations
@@ -15,25 +18,42 @@ from spendlens.llm import decontamination, packing, personal_data, similarity_jo
 from spendlens.session import staged
 
 
+ROW_KEY = "row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row, written so that it is the same at every reading."""
+    if ROW_KEY in docs.columns:
+        return docs
+    return staged(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-documents")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``rejected``; null ids stay."""
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` whose key is not in ``rejected``."""
+    return docs.join(rejected, ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score stays under one half."""
-    return toxicity.harmless(docs, toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    """Documents whose toxicity score stays under one half, with a key for each row."""
+    harmless = toxicity.harmless(docs, toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    return harmless.withColumn(ROW_KEY, F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each component of near-duplicates."""
-    return _without(docs, similarity_join.near_duplicate_components(docs).where("doc_id > component_id"))
+    """One row of each component of near-duplicates: that of the smallest id, if any has one."""
+    docs = _keyed(docs)
+    # Nulls sort first, so rows with an id come before those without.
+    name = F.struct(F.when(F.col("doc_id").isNull(), 1).alias("unnamed"), "doc_id", ROW_KEY)
+    components = similarity_join.near_duplicate_components(docs.select(name.alias("doc_id"), "text"))
+    return _without(docs, components.where("doc_id > component_id").select(f"doc_id.{ROW_KEY}"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a notable share of benchmark text."""
+    docs = _keyed(docs)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _without(docs, decontamination.contamination(docs, benchmark).where("contaminated"))
+    found = decontamination.contamination(docs.select(F.col(ROW_KEY).alias("doc_id"), "text"), benchmark)
+    return _without(docs, found.where("contaminated").select(F.col("doc_id").alias(ROW_KEY)))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,0 +1,19 @@
+from collections import Counter
+
+import corpus_pipeline
+
+
+def test_rows_are_dropped_one_by_one_whatever_their_ids(spark, tmp_path):
+    # Made-up words; ids are repeated, shared by different texts, or missing.
+    text = lambda name, n=40: " ".join(f"{name}{i}" for i in range(n))
+    benchmark = text("question", 20)
+    spark.createDataFrame([(1, benchmark)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [
+        (1, text("a")), (1, text("a")), (None, text("a")), (None, text("b")), (None, text("b")),
+        (2, text("c")), (2, f"{text('d')} {benchmark}"), (None, f"{text('e')} {benchmark}"), (3, None), (3, None),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_contaminated):
+        docs = stage(spark, docs, str(tmp_path))
+    got = Counter((r.doc_id, r.text) for r in docs.collect())
+    assert got == Counter([(1, text("a")), (None, text("b")), (2, text("c")), (3, None), (3, None)])
