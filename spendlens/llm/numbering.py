@@ -1,10 +1,12 @@
-"""Gapless row numbers within groups of any size."""
+"""Gapless row numbers within groups of any size, in any or in a given order."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlens.session import staged
+
 _ROWS_IN_PART = 100_000
 
 
@@ -30,3 +32,25 @@ def numbered(rows: DataFrame, group: str, order: str, name: str) -> DataFrame:
         .withColumn(name, F.col("_before") + F.col("_row") - 1)
         .select(*rows.columns, name)
     )
+
+
+def ranked(rows: DataFrame, group: str, order: list[str], name: str) -> DataFrame:
+    """Add column ``name``, counting from 0 in ascending ``order`` within each ``group``.
+
+    ``group`` holds no nulls. All rows are dealt into ranges of ``group`` and ``order``
+    that are numbered side by side, so a large group is spread over many tasks.
+    """
+    parts = rows.count() // _ROWS_IN_PART + 1
+    dealt = staged(
+        rows.repartitionByRange(parts, group, *order).withColumn("_part", F.spark_partition_id()), f"ranges-of-{name}"
+    )
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = dealt.groupBy(group, "_part").count().select(
+        group, "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before")
+    )
+    within = F.row_number().over(Window.partitionBy(group, "_part").orderBy(*order))
+    return (
+        dealt.withColumn("_row", within)
+        .join(offsets, [group, "_part"])
+        .select(*rows.columns, (F.col("_before") + F.col("_row") - 1).alias(name))
+    )

@@ -32,7 +32,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the hash base and of its inverse modulo 2**64."""
-    if len(_POWERS.get("up", ())) < n:
+    if "up" not in _POWERS or len(_POWERS["up"]) < n:
         for name, base in (("up", _BASE), ("down", _BASE_INVERSE)):
             steps = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
             steps[0] = 1

@@ -282,3 +282,13 @@ def test_languages_on_held_out_rows(spark, sf001, nothing):
     model = languages.fit(["the cat and the dog", "der hund und die katze"], ["en", "de"], steps=20)
     frame = spark.createDataFrame([(1, None), (2, "12 34"), (3, "der hund")], "doc_id long, text string")
     assert [r.lang_pred for r in languages.predict(frame, model).orderBy("doc_id").collect()] == ["und", "und", "de"]
+
+
+def test_word_positions_of_blank_texts_in_a_fresh_process(monkeypatch):
+    import pyarrow as pa
+
+    from spendlens.llm import textblocks
+
+    monkeypatch.setattr(textblocks, "_POWERS", {})
+    block = next(textblocks.blocks(pa.array([None, ""])))
+    assert block.prefix_hashes().tolist() == [0]
