@@ -185,8 +185,9 @@ def without_shared_lines(
 
     lost = staged(shared_lines(documents, min_chars, min_documents), "lost-lines").withColumnRenamed("doc_id", "loser")
     texts = documents.select("doc_id", F.col("text").cast("string").cast("binary").alias("text"))
+    # A third or more of the documents may lose lines, too many to broadcast once tables grow.
     return (
-        texts.join(lost, F.col("doc_id").eqNullSafe(F.col("loser")), "left")
+        texts.join(lost.hint("merge"), F.col("doc_id").eqNullSafe(F.col("loser")), "left")
         .select("doc_id", drop("text", "lines").alias("rest"))
         .select("doc_id", "rest.text", "rest.n_lines", "rest.n_dropped")
     )
