@@ -147,14 +147,12 @@ def versions(rows: DataFrame, levels: int = LEVELS) -> DataFrame:
     # Puts rows without a source first and keeps names in the order of their bytes.
     tree = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     leaves = rows.select(tree.alias("tree"), "doc_id", "source", F.col("leaf").alias("digest"), "changed")
-    leaves = ranked(leaves, "tree", ["doc_id", "digest"], "place")
-    totals = leaves.groupBy("tree").agg((F.max("place") + 1).alias("total"))
-    blocks = staged(_blocks(leaves.join(totals, "tree"), levels), "leaf-blocks")
+    leaves = ranked(leaves, "tree", ["doc_id", "digest"], "place", "total")
+    blocks = staged(_blocks(leaves, levels), "leaf-blocks")
     to_subroot = staged(ways_up(staged(_block_roots(blocks, levels), "block-roots"), levels), "ways-to-subroots")
 
     subroots = to_subroot.where("place = 0").select(F.lit("").alias("all"), F.col("tree").alias("source"), F.col("root").alias("digest"))
-    subroots = ranked(subroots, "all", ["source"], "place")
-    subroots = staged(subroots.crossJoin(F.broadcast(subroots.agg(F.count(F.lit(1)).alias("total")))), "subroots")
+    subroots = staged(ranked(subroots, "all", ["source"], "place", "total"), "subroots")
     to_root = ways_up(subroots.select(F.col("all").alias("tree"), "total", "place", "digest"), levels)
     to_root = subroots.join(to_root.drop("tree"), "place").select(
         F.col("source").alias("tree"), F.col("digest").alias("subroot"), F.col("above").alias("above_subroot"), "root"
@@ -188,9 +186,10 @@ def versions(rows: DataFrame, levels: int = LEVELS) -> DataFrame:
                 )
 
     kind = {c: rows.schema[c].dataType.simpleString() for c in ("doc_id", "source")}
+    # Joined to the short rows first, so that the blocks of a large source stay spread.
+    ways = to_subroot.select("tree", F.col("place").alias("block"), "above").join(to_root, "tree")
     return (
-        blocks.join(to_subroot.select("tree", F.col("place").alias("block"), "above"), ["tree", "block"])
-        .join(to_root, "tree")
+        blocks.join(ways, ["tree", "block"])
         .select("total", "nodes", "above", "above_subroot", "subroot", "root")
         .mapInArrow(
             follow,

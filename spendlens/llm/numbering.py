@@ -34,10 +34,10 @@ def numbered(rows: DataFrame, group: str, order: str, name: str) -> DataFrame:
     )
 
 
-def ranked(rows: DataFrame, group: str, order: list[str], name: str) -> DataFrame:
+def ranked(rows: DataFrame, group: str, order: list[str], name: str, total: str) -> DataFrame:
     """Add column ``name``, counting from 0 in ascending ``order`` within each ``group``.
 
-    ``group`` holds no nulls. All rows are dealt into ranges of ``group`` and ``order``
+    Column ``total`` tells the size of the group. ``group`` holds no nulls. All rows are dealt into ranges of ``group`` and ``order``
     that are numbered side by side, so a large group is spread over many tasks.
     """
     parts = rows.count() // _ROWS_IN_PART + 1
@@ -46,11 +46,14 @@ def ranked(rows: DataFrame, group: str, order: list[str], name: str) -> DataFram
     )
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = dealt.groupBy(group, "_part").count().select(
-        group, "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before")
+        group,
+        "_part",
+        F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"),
+        F.sum("count").over(Window.partitionBy(group)).alias(total),
     )
     within = F.row_number().over(Window.partitionBy(group, "_part").orderBy(*order))
     return (
         dealt.withColumn("_row", within)
         .join(offsets, [group, "_part"])
-        .select(*rows.columns, (F.col("_before") + F.col("_row") - 1).alias(name))
+        .select(*rows.columns, (F.col("_before") + F.col("_row") - 1).alias(name), total)
     )
