@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators import (
+    billing,
     classify,
     components,
     forecast,
@@ -20,6 +21,7 @@ from spendlens.operators import (
     merges,
     portfolio,
     pricing,
+    purchases,
     quality,
     sketches,
     trends,
@@ -340,9 +342,37 @@ def category_classifier(spark: SparkSession, root: str) -> DataFrame:
     return classify.category_classifier(_t(spark, root))
 
 
+# Purchases and billing -------------------------------------------------------
+
+
+def supplier_consolidation(spark: SparkSession, root: str) -> DataFrame:
+    return purchases.supplier_consolidation(purchases.curated_purchases(_t(spark, root, fixes=True)))
+
+
+def double_billed_invoices(spark: SparkSession, root: str) -> DataFrame:
+    return billing.double_billed_invoices(_t(spark, root))
+
+
+def month_close_restatement(spark: SparkSession, root: str) -> DataFrame:
+    return billing.month_close_restatement(_t(spark, root))
+
+
+def vendor_price_index(spark: SparkSession, root: str) -> DataFrame:
+    return market.vendor_price_index(_t(spark, root))
+
+
+def category_spend_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return trends.category_spend_by_month(_t(spark, root))
+
+
 # Jobs that write -------------------------------------------------------------
 
 
+def curated_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Write the purchase table and the quarantined rows; return the purchases."""
+    return maintenance.write_purchases(_t(spark, root, fixes=True), fresh_dir(spark, "curated_purchases"))
+
+
 def validate_invoices(spark: SparkSession, root: str) -> DataFrame:
     """Write valid and quarantined invoice rows; return the quarantine."""
     out = fresh_dir(spark, "validate_invoices")

@@ -242,6 +242,34 @@ def price_trend(t: SpendTables) -> DataFrame:
     )
 
 
+def vendor_price_index(t: SpendTables) -> DataFrame:
+    """Per supplier and month, how dear its repeat products were; 100 is their usual price.
+
+    A product counts for a supplier that sold it in at least two months. Its price in a
+    month is compared with the geometric mean of its monthly prices there, and the index
+    is the geometric mean over the products sold that month. The window sees one row per
+    month of a product, never its lines.
+    """
+    monthly = (
+        priced_lines(t)
+        .where(F.col("invoice_date").isNotNull())
+        .groupBy("vendor", "description", month_start("invoice_date").alias("month"))
+        .agg(F.log(mean_of("unit_price")).alias("price"))
+    )
+    months = Window.partitionBy("vendor", "description")
+    against_base = monthly.select(
+        "vendor",
+        "month",
+        (F.col("price") - F.avg("price").over(months)).alias("change"),
+        F.count(F.lit(1)).over(months).alias("months"),
+    )
+    return (
+        against_base.where("months > 1")
+        .groupBy("vendor", "month")
+        .agg(F.count(F.lit(1)).alias("product_count"), (F.exp(F.avg("change")) * 100).alias("price_index"))
+    )
+
+
 def lower_medians(prices: DataFrame, key: str, value: str) -> DataFrame:
     """Exact lower median of ``value`` per ``key``: the value at rank ceil(n/2).
 
@@ -373,6 +401,19 @@ FROM (SELECT *, CASE WHEN regexp_full_match(substr(date, 1, 10), '[0-9]{{4}}-[0-
 WHERE d IS NOT NULL GROUP BY ALL
 """
 
+VENDOR_PRICE_INDEX_SQL = f"""
+WITH m AS (
+  SELECT vendor, description, CAST(date_trunc('month', d) AS DATE) AS month,
+         ln(CAST(SUM(unit_price) AS DOUBLE) / COUNT(*)) AS price
+  FROM (SELECT *, CASE WHEN regexp_full_match(substr(date, 1, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                       THEN CAST(try_strptime(substr(date, 1, 10), '%Y-%m-%d') AS DATE) END AS d
+        FROM ({_PRICED}))
+  WHERE d IS NOT NULL GROUP BY ALL),
+b AS (SELECT vendor, description, avg(price) AS base FROM m GROUP BY ALL HAVING COUNT(*) > 1)
+SELECT vendor, month, COUNT(*) AS product_count, 100 * exp(avg(price - base)) AS price_index
+FROM m JOIN b USING (vendor, description) GROUP BY ALL
+"""
+
 PRICE_OUTLIERS_SQL = """
 WITH p AS (SELECT * FROM line_items WHERE description IS NOT NULL AND description <> '' AND unit_price > 0),
 r AS (SELECT description, unit_price,

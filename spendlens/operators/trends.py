@@ -50,6 +50,19 @@ def vendor_monthly(t: SpendTables, vendors: Vendors = None) -> DataFrame:
     return m.withColumn("month_name", F.date_format("month", "MMM yyyy"))
 
 
+def category_spend_by_month(t: SpendTables) -> DataFrame:
+    """Per product category and month, lines, suppliers and spend over all suppliers.
+
+    Lines with a date that does not parse form one NULL month per category.
+    """
+    lines = t.lines.where(nonblank("vendor") & nonblank("date") & nonblank("category"))
+    return lines.groupBy("category", month_start("invoice_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("item_count"),
+        F.count_distinct("vendor").alias("vendor_count"),
+        F.sum("total_price").cast("decimal(28,4)").alias("total_value"),
+    )
+
+
 def vendor_daily(t: SpendTables, vendors: Vendors = None) -> DataFrame:
     """Per supplier and invoice day: invoices and spend with weekday and month."""
     d = _bucket(t, vendors, [F.col("invoice_date").alias("date")], with_avg=False)
@@ -231,6 +244,13 @@ SELECT vendor, CAST(date_trunc('month', d) AS DATE) AS month, {_AGG}, {_AVG},
 FROM (SELECT *, {_D} AS d FROM invoices WHERE {_DATED}) GROUP BY ALL
 """
 
+CATEGORY_SPEND_BY_MONTH_SQL = f"""
+SELECT category, CAST(date_trunc('month', d) AS DATE) AS month, COUNT(*) AS item_count,
+       COUNT(DISTINCT vendor) AS vendor_count, CAST(SUM(total_price) AS DECIMAL(28,4)) AS total_value
+FROM (SELECT *, {_D} AS d FROM invoices WHERE {_DATED}) JOIN line_items USING (filename)
+WHERE category <> '' GROUP BY ALL
+"""
+
 VENDOR_DAILY_SQL = f"""
 SELECT vendor, d AS date, {_AGG}, dayname(d) AS day_of_week, monthname(d) AS month
 FROM (SELECT *, {_D} AS d FROM invoices WHERE {_DATED}) GROUP BY vendor, d

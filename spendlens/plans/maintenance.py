@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.operators import merges, quality
+from spendlens.operators import merges, purchases, quality
 from spendlens.sources.tables import SpendTables
 
 _LINE_COLS = ["line_id", "filename", "description", "category", "quantity", "unit_price", "total_price"]
@@ -49,3 +49,19 @@ def merge_invoices(target_path: str | None, incoming: DataFrame, out_path: str)
     target = spark.read.parquet(target_path) if target_path else None
     merges.upsert_invoices(target, incoming).write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
+
+
+def write_purchases(t: SpendTables, out_path: str) -> DataFrame:
+    """Write the curated purchases under ``out_path`` and set aside what is no purchase.
+
+    All lines are computed and written once, in a folder for each status: ``lines`` holds
+    the purchases under ``status=usable`` and the others under their reason. Corrections
+    that cannot apply go to ``quarantined_fixes``. Returns the purchases.
+    """
+    tagged = purchases.tagged_purchases(t)
+    tagged.write.mode("errorifexists").partitionBy("status").parquet(f"{out_path}/lines")
+    merges.quarantined_fixes(t.line_items, t.description_fixes).write.mode("errorifexists").parquet(
+        f"{out_path}/quarantined_fixes"
+    )
+    written = tagged.sparkSession.read.schema(tagged.schema).parquet(f"{out_path}/lines")
+    return written.where(F.col("status") == purchases.USABLE).drop("status")
