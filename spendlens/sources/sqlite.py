@@ -1,10 +1,10 @@
 """Parallel ingest of the extraction tool's SQLite database files.
 
 Each file holds an ``invoices`` and a ``line_items`` table. The reader is a
-Python data source: the driver lists the files and the rowid range of each
-table (one metadata query per file), and every input partition (a file and a
-slice of its rowids) is read on an executor with the standard ``sqlite3``
-module. Files must sit on storage every executor can read.
+Python data source. The driver only lists the files and their sizes, and cuts
+large ones into shares. The task that reads a share looks up the table's range of
+rowids itself, takes its part of it, and hands the rows to Spark in Arrow batches.
+Files must sit on storage that the driver and every executor can read.
 """
 
 from __future__ import annotations
@@ -15,20 +15,28 @@ import glob
 import os
 import sqlite3
 from collections.abc import Iterator
+from contextlib import closing
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DecimalType, LongType, StructType, TimestampNTZType
 
 from spendlens import schema as S
 from spendlens.sources.tables import SpendTables, with_invoice_date
 
+BYTES_PER_PARTITION = 128 << 20
+
+_ROWS_PER_BATCH = 10_000
 _Q = decimal.Decimal("0.0001")
 
 
-class SliceOfFile(InputPartition):
-    def __init__(self, path: str, lo: int, hi: int):
-        self.path, self.lo, self.hi = path, lo, hi
+class ShareOfFile(InputPartition):
+    """Part ``index`` of ``shares`` equal parts of a file's rowids."""
+
+    def __init__(self, path: str, index: int, shares: int):
+        self.path, self.index, self.shares = path, index, shares
 
 
 def _files(path: str) -> list[str]:
@@ -57,45 +65,37 @@ class _Reader(DataSourceReader):
         self.schema = schema
         self.table = options["table"]
         self.path = options["path"]
-        self.rows = int(options.get("rowsPerPartition", "1000000"))
+        self.share_bytes = int(options.get("bytesPerPartition", BYTES_PER_PARTITION))
 
     def partitions(self) -> list[InputPartition]:
         parts: list[InputPartition] = []
         for f in _files(self.path):
-            with _connect(f) as con:
-                lo, hi = con.execute(f"SELECT min(rowid), max(rowid) FROM {self.table}").fetchone()
-            if lo is None:
-                continue
-            start = lo
-            while start <= hi:
-                parts.append(SliceOfFile(f, start, min(start + self.rows - 1, hi)))
-                start += self.rows
+            shares = -(-os.path.getsize(f) // self.share_bytes) or 1
+            parts += [ShareOfFile(f, i, shares) for i in range(shares)]
         return parts
 
-    def read(self, partition: SliceOfFile) -> Iterator[tuple]:
-        cols = [f.name for f in self.schema.fields]
-        conv = [_converter(f) for f in self.schema.fields]
-        con = _connect(partition.path)
-        try:
-            cur = con.execute(
-                f"SELECT {', '.join(cols)} FROM {self.table} WHERE rowid BETWEEN ? AND ?",
-                (partition.lo, partition.hi),
+    def read(self, partition: ShareOfFile) -> Iterator[pa.RecordBatch]:
+        names = [f.name for f in self.schema.fields]
+        kinds = [(_converter(f), to_arrow_type(f.dataType)) for f in self.schema.fields]
+        with closing(_connect(partition.path)) as con:
+            low, high = con.execute(f"SELECT min(rowid), max(rowid) FROM {self.table}").fetchone()
+            if low is None:
+                return
+            cut = lambda i: low + (high + 1 - low) * i // partition.shares
+            rows = con.execute(
+                f"SELECT {', '.join(names)} FROM {self.table} WHERE rowid >= ? AND rowid < ?",
+                (cut(partition.index), cut(partition.index + 1)),
             )
-            while True:
-                batch = cur.fetchmany(10000)
-                if not batch:
-                    break
-                for row in batch:
-                    yield tuple(c(v) for c, v in zip(conv, row))
-        finally:
-            con.close()
+            while batch := rows.fetchmany(_ROWS_PER_BATCH):
+                columns = [pa.array(map(to, values), kind) for (to, kind), values in zip(kinds, zip(*batch))]
+                yield pa.RecordBatch.from_arrays(columns, names)
 
 
 class InvoiceDatabaseSource(DataSource):
     """``spark.read.format("invoice_sqlite").option("table", ...).load(path)``.
 
     ``path`` is a folder of ``.db`` files or a glob; ``table`` is ``invoices``
-    or ``line_items``; ``rowsPerPartition`` bounds the rows one task reads.
+    or ``line_items``; a file of more than ``bytesPerPartition`` is read by several tasks.
     """
 
     @classmethod
@@ -109,7 +109,7 @@ class InvoiceDatabaseSource(DataSource):
         return _Reader(schema, dict(self.options))
 
 
-def read_database_files(spark: SparkSession, path: str, rows_per_partition: int = 1_000_000) -> SpendTables:
+def read_database_files(spark: SparkSession, path: str, bytes_per_partition: int = BYTES_PER_PARTITION) -> SpendTables:
     """Both tables from every database file under ``path``."""
     spark.dataSource.register(InvoiceDatabaseSource)
 
@@ -117,7 +117,7 @@ def read_database_files(spark: SparkSession, path: str, rows_per_partition: int
         return (
             spark.read.format("invoice_sqlite")
             .option("table", name)
-            .option("rowsPerPartition", str(rows_per_partition))
+            .option("bytesPerPartition", str(bytes_per_partition))
             .load(path)
         )
 

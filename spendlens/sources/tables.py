@@ -8,8 +8,12 @@ first ten characters of ``date`` read as ``yyyy-MM-dd``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,32 +72,66 @@ def conform(df: DataFrame, wanted: T.StructType, table: str) -> DataFrame:
     )
 
 
-def check_files(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> None:
-    """Raise ``SchemaError`` if any file of a table lacks a required column.
+def _lacks_by_footer(names: list[str]):
+    """For files named by URI the first of ``names`` that each lacks, from its Parquet footer."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lacks, read = [], []
+            for uri in batch.column("file").to_pylist():
+                try:
+                    system, path = FileSystem.from_uri(uri)
+                    found = pq.read_schema(path, filesystem=system).names
+                except (OSError, ValueError):
+                    found = None
+                read.append(found is not None)
+                lacks.append(next((n for n in names if found is not None and n not in found), None))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("file"), pa.array(lacks, pa.string()), pa.array(read)], ["file", "lacks", "read"]
+            )
+
+    return run
 
-    A column that a file lacks reads as NULL in all its rows, so one distributed
-    count finds the files to look at; only their own schemas are then read.
+
+def unfit_files(spark: SparkSession, files: list[str], table: str, fmt: str = "parquet") -> dict[str, str]:
+    """The files that lack a required column of ``table``, each with that column.
+
+    Tasks read the footers of Parquet files. Where only Spark can open a file, or it has
+    no footer, its rows are counted instead: a column that a file lacks is NULL in all of
+    them, and the file's own schema then tells whether it is there.
     """
-    rows = spark.read.format(fmt).load(path)
-    if len(rows.inputFiles()) < 2:
-        return
     names = [f.name for f in S.SCHEMAS[table].fields]
-    filled = rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(
-        F.least(*[F.count(F.col(n)) for n in names]).alias("filled")
-    )
-    for r in filled.where("filled = 0").collect():
-        check_columns(spark.read.format(fmt).load(r["file"]).schema, S.SCHEMAS[table], f"{table} ({r['file']})")
+    unread, unfit = files, {}
+    if fmt == "parquet":
+        tasks = min(len(files), 10 * spark.sparkContext.defaultParallelism)
+        listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(tasks)
+        found = listed.mapInArrow(_lacks_by_footer(names), "file string, lacks string, read boolean")
+        rows = found.where("lacks is not null or not read").collect()
+        unfit = {r.file: r.lacks for r in rows if r.read}
+        unread = [r.file for r in rows if not r.read]
+    if unread:
+        filled = F.least(*[F.count(F.col(n)) for n in names]).alias("filled")
+        rows = spark.read.format(fmt).schema(S.SCHEMAS[table]).load(unread)
+        for r in rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(filled).where("filled = 0").collect():
+            own = spark.read.format(fmt).load(r.file).columns
+            unfit.update({r.file: n for n in reversed(names) if n not in own})
+    return unfit
 
 
-def read_table(
-    spark: SparkSession, path: str, table: str, fmt: str = "parquet", every_file: bool = True
-) -> DataFrame:
-    """Read one table, checking the file schemas before applying the declared one."""
+def check_files(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> None:
+    """Raise ``SchemaError`` if any file of a table lacks a required column."""
+    files = spark.read.format(fmt).load(path).inputFiles()
+    if len(files) > 1:
+        for file, column in sorted(unfit_files(spark, files, table, fmt).items()):
+            raise SchemaError(f"{table}: required column {column!r} is missing in {file}")
+
+
+def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """Read one table, checking the schemas of all its files before applying the declared one."""
     wanted = S.SCHEMAS[table]
     found = spark.read.format(fmt).load(path).schema
     check_columns(found, wanted, table)
-    if every_file:
-        check_files(spark, path, table, fmt)
+    check_files(spark, path, table, fmt)
     if found == wanted:
         return spark.read.format(fmt).schema(wanted).load(path)
     return conform(spark.read.format(fmt).load(path), wanted, table)
@@ -139,18 +177,13 @@ class SpendTables:
         return cls(with_invoice_date(inv), li, fx)
 
 
-def load_tables(
-    spark: SparkSession, root: str, fmt: str = "parquet", with_fixes: bool = False, every_file: bool = True
-) -> SpendTables:
-    """Load ``invoices`` and ``line_items`` (and the fix feed) from ``root``.
-
-    ``every_file=False`` looks at one file's schema only, for tables checked before.
-    """
+def load_tables(spark: SparkSession, root: str, fmt: str = "parquet", with_fixes: bool = False) -> SpendTables:
+    """Load ``invoices`` and ``line_items`` (and the fix feed) from ``root``."""
     ext = "" if fmt != "parquet" else ".parquet"
-    inv = read_table(spark, f"{root}/invoices{ext}", "invoices", fmt, every_file)
-    li = read_table(spark, f"{root}/line_items{ext}", "line_items", fmt, every_file)
+    inv = read_table(spark, f"{root}/invoices{ext}", "invoices", fmt)
+    li = read_table(spark, f"{root}/line_items{ext}", "line_items", fmt)
     fx = (
-        read_table(spark, f"{root}/description_fixes{ext}", "description_fixes", fmt, every_file)
+        read_table(spark, f"{root}/description_fixes{ext}", "description_fixes", fmt)
         if with_fixes
         else None
     )

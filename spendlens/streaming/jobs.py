@@ -20,12 +20,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendlens import schema as S
-from spendlens.sources.tables import read_table
+from spendlens.sources.tables import read_table, unfit_files
 from spendlens.functions.expr import nonblank, parse_invoice_date
 from spendlens.operators import merges
 
@@ -106,17 +107,28 @@ def latest_updates(spark: SparkSession, paths: StreamPaths, keys: list[str]) ->
 def ingest_invoices(source: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
     """Append arriving invoice rows, with ``invoice_date``, to a Parquet table.
 
-    The file sink's own commit log makes each file's rows land exactly once.
+    ``source`` reads files. Those of each batch are checked before their rows are kept: a
+    file that lacks a required column is set aside, named in the quarantine with the
+    column. A file with a mistyped column stops the stream. Each batch writes a folder of
+    its own, so a batch that is replayed after a failure lands once.
     """
-    out = source.withColumn("invoice_date", parse_invoice_date(F.col("date")))
-    writer = out.writeStream.format("parquet").option("checkpointLocation", paths.checkpoint).option(
-        "path", paths.output
-    )
-    return _run(writer, available_now)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist(StorageLevel.DISK_ONLY)
+        files = [r.file for r in batch.select("file").distinct().toLocalIterator()]
+        unfit = spark.createDataFrame(list(unfit_files(spark, files, "invoices").items()), "file string, lacks string")
+        unfit.write.mode("overwrite").parquet(f"{paths.quarantine}/batch_id={batch_id}")
+        kept = batch.join(F.broadcast(unfit), "file", "left_anti") if not unfit.isEmpty() else batch
+        kept.drop("file").write.mode("overwrite").parquet(f"{paths.output}/batch_id={batch_id}")
+        batch.unpersist()
+
+    dated = source.select("*", F.col("_metadata.file_path").alias("file")).withColumn("invoice_date", parse_invoice_date("date"))
+    return _run(dated.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write), available_now)
 
 
 def ingested_invoices(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.output)
+    return spark.read.parquet(paths.output).drop("batch_id")
 
 
 # --- running supplier spend -------------------------------------------------
