@@ -30,7 +30,7 @@ from spendlens.operators import (
 from spendlens.plans import diagnostics, maintenance, scorecard
 from spendlens.plans import portfolio as portfolio_plan
 from spendlens.plans import vendor as vendor_plan
-from spendlens.session import fresh_dir
+from spendlens.session import fresh_dir, staged
 from spendlens.sources.tables import load_tables
 from spendlens.streaming import jobs as streams
 
@@ -250,8 +250,15 @@ def raw_pricing(spark: SparkSession, root: str) -> DataFrame:
 # Cross-supplier --------------------------------------------------------------
 
 
+def _prices(spark: SparkSession, root: str) -> tuple:
+    """The tables, and the prices each product was bought at, written once."""
+    t = _t(spark, root)
+    return t, staged(market.sold_prices(t), "sold-prices")
+
+
 def cross_vendor_variability(spark: SparkSession, root: str) -> DataFrame:
-    return market.cross_vendor_variability(_t(spark, root))
+    t, prices = _prices(spark, root)
+    return market.cross_vendor_variability(t, prices=prices)
 
 
 def price_premium(spark: SparkSession, root: str) -> DataFrame:
@@ -259,15 +266,20 @@ def price_premium(spark: SparkSession, root: str) -> DataFrame:
 
 
 def switching_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    return market.switching_recommendations(_t(spark, root))
+    t, prices = _prices(spark, root)
+    return market.switching_recommendations(t, prices=prices)
 
 
 def switching_shortlist(spark: SparkSession, root: str) -> DataFrame:
-    return market.switching_shortlist(_t(spark, root))
+    t, prices = _prices(spark, root)
+    return market.switching_shortlist(t, market.switching_recommendations(t, prices=prices))
 
 
 def portfolio_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return market.portfolio_alerts(_t(spark, root))
+    t, prices = _prices(spark, root)
+    return market.portfolio_alerts(
+        t, market.cross_vendor_variability(t, prices=prices), market.switching_recommendations(t, prices=prices)
+    )
 
 
 def price_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -406,6 +418,7 @@ def invoice_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the five CSV reports; return how many data rows each holds."""
     return portfolio_plan.csv_export(_t(spark, root), fresh_dir(spark, "csv_export"))
 
 

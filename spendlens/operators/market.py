@@ -25,18 +25,36 @@ def _price_text(price: Column) -> Column:
     return F.round(price, 2).cast("decimal(18,2)").cast("string")
 
 
-def cross_vendor_variability(t: SpendTables, k: int | None = 20, min_v: float = 20) -> DataFrame:
+def sold_prices(t: SpendTables) -> DataFrame:
+    """Purchases and spend per product, category, supplier and price paid.
+
+    All comparisons between suppliers can be made from this table. A job that makes
+    several of them writes it once and passes it to each as ``prices``.
+    """
+    return priced_lines(t).groupBy("description", "category", "vendor", "unit_price").agg(
+        F.count(F.lit(1)).alias("purchase_count"), F.sum("total_price").alias("total_spent")
+    )
+
+
+def _mean_price() -> Column:
+    """Mean price over all purchases of a group of ``sold_prices`` rows."""
+    return ratio(F.sum(F.col("unit_price") * F.col("purchase_count")), F.sum("purchase_count"))
+
+
+def cross_vendor_variability(
+    t: SpendTables, k: int | None = 20, min_v: float = 20, prices: DataFrame | None = None
+) -> DataFrame:
     """Products bought from several suppliers at widely differing prices.
 
     The ``k`` most variable products, each with the sorted distinct list of
     ``vendor ($price)`` entries. The list is built only for the kept products.
     """
-    lines = priced_lines(t)
+    prices = prices if prices is not None else sold_prices(t)
     g = (
-        lines.groupBy("description", "category")
+        prices.groupBy("description", "category")
         .agg(
             F.count_distinct("vendor").alias("vendor_count"),
-            mean_of("unit_price").alias("avg_price"),
+            _mean_price().alias("avg_price"),
             (F.max("unit_price") - F.min("unit_price")).alias("price_range"),
         )
         .withColumn("variability_pct", F.try_divide(F.col("price_range").cast("double"), F.col("avg_price")) * 100)
@@ -50,8 +68,8 @@ def cross_vendor_variability(t: SpendTables, k: int | None = 20, min_v: float =
     top = top_k(g, [], order, k, keep_rank=False)
     key = ["description", "category"]
     entries = (
-        lines.select(*key, "vendor", "unit_price")
-        .join(top.select(*key), [lines[c].eqNullSafe(top[c]) for c in key], "left_semi")
+        prices.select(*key, "vendor", "unit_price")
+        .join(top.select(*key), [prices[c].eqNullSafe(top[c]) for c in key], "left_semi")
         .select(*key, F.concat("vendor", F.lit(" ($"), _price_text(F.col("unit_price")), F.lit(")")).alias("e"))
         .distinct()
         .groupBy(*key)
@@ -83,10 +101,13 @@ def cross_vendor_variability(t: SpendTables, k: int | None = 20, min_v: float =
     )
 
 
-def price_premium(t: SpendTables) -> DataFrame:
+def price_premium(t: SpendTables, prices: DataFrame | None = None) -> DataFrame:
     """Per product, supplier and price paid: purchases, spend and the premium
     over the product's market price (mean price over all its lines)."""
-    return _premium(t).select(
+    prices = prices if prices is not None else sold_prices(t)
+    market = prices.groupBy("description").agg(_mean_price().alias("avg_market_price"))
+    p, m = F.col("unit_price").cast("double"), F.col("avg_market_price")
+    return prices.join(market, "description").select(
         "description",
         "category",
         "vendor",
@@ -94,26 +115,12 @@ def price_premium(t: SpendTables) -> DataFrame:
         "purchase_count",
         "total_spent",
         "avg_market_price",
-        "price_premium_pct",
-    )
-
-
-def _premium(t: SpendTables) -> DataFrame:
-    g = priced_lines(t).groupBy("description", "category", "vendor", "unit_price").agg(
-        F.count(F.lit(1)).alias("purchase_count"), F.sum("total_price").alias("total_spent")
-    )
-    market = g.groupBy("description").agg(
-        ratio(F.sum(F.col("unit_price") * F.col("purchase_count")), F.sum("purchase_count")).alias(
-            "avg_market_price"
-        )
+        (F.try_divide(p - m, m) * 100).alias("price_premium_pct"),
     )
-    p = F.col("unit_price").cast("double")
-    m = F.col("avg_market_price")
-    return g.join(market, "description").withColumn("price_premium_pct", F.try_divide(p - m, m) * 100)
 
 
 def switching_recommendations(
-    t: SpendTables, min_premium: float = 15, annual_factor: int = 48, premium: DataFrame | None = None
+    t: SpendTables, min_premium: float = 15, annual_factor: int = 48, prices: DataFrame | None = None
 ) -> DataFrame:
     """Where a supplier charges over ``min_premium`` percent above market, the
     cheapest other supplier of the same description and the saving.
@@ -122,8 +129,9 @@ def switching_recommendations(
     first unless that is its own supplier. ``annual_factor`` scales the saving
     to a year (48 assumes the purchases span a week per month).
     """
-    pp = premium if premium is not None else _premium(t)
-    per_vendor = pp.groupBy("description", "vendor").agg(F.min("unit_price").alias("p"))
+    prices = prices if prices is not None else sold_prices(t)
+    pp = price_premium(t, prices)
+    per_vendor = prices.groupBy("description", "vendor").agg(F.min("unit_price").alias("p"))
     two = top_k(per_vendor, ["description"], [F.col("p").asc(), F.col("vendor").asc()], 2).groupBy(
         "description"
     ).agg(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spendlens.operators import merges, purchases, quality
@@ -21,11 +21,13 @@ _LINE_COLS = ["line_id", "filename", "description", "category", "quantity", "uni
 def repair_writeback(t: SpendTables, out_path: str, vendors: Sequence[str] | None = None) -> DataFrame:
     """Write the line table with repaired descriptions to ``out_path``.
 
-    Returns one row with the number of lines changed; each line counts once.
+    Returns one row with the number of lines changed, counted while they are written.
     """
+    changed = Observation()
     repaired = quality.repair_descriptions(t, vendors)
-    repaired.select(*_LINE_COLS).write.mode("errorifexists").parquet(out_path)
-    return repaired.agg(F.count_if(F.col("repaired")).alias("updated_count"))
+    counted = repaired.observe(changed, F.count_if(F.col("repaired")).alias("updated_count"))
+    counted.select(*_LINE_COLS).write.mode("errorifexists").parquet(out_path)
+    return repaired.sparkSession.createDataFrame([(changed.get["updated_count"],)], "updated_count long")
 
 
 def write_validated(issues: DataFrame, valid_path: str, quarantine_path: str) -> DataFrame:

@@ -1,19 +1,18 @@
 """The cross-supplier run: ranking, totals, variability, actions, switching.
 
-The supplier ranking and the all-supplier product pricing feed almost every
-other result, so both are persisted once and reused; each side output is
-written as a Parquet table next to the CSV reports.
+Each result is written as a Parquet table next to the CSV reports. Results that others
+build on, such as the supplier ranking and the product pricing, are read back from their
+table, so nothing is computed twice and nothing stays in memory.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spendlens.operators import market, portfolio, pricing
+from spendlens.session import staged, written
 from spendlens.sources import reports
 from spendlens.sources.tables import SpendTables
 
@@ -25,71 +24,61 @@ class PortfolioRun:
     reports: dict[str, int]
 
 
-def csv_reports(t: SpendTables, out_dir: str, summary: DataFrame | None = None, priced: DataFrame | None = None,
-                vendors_pricing: bool = True) -> dict[str, int]:
-    """Write the five CSV reports under ``out_dir``; rows written per report."""
-    spark = t.invoices.sparkSession
-    s = summary if summary is not None else portfolio.vendor_summary(t)
-    p = priced if priced is not None else pricing.product_pricing(t)
-    items = pricing.variable_items(t, p)
-    written = {
+def csv_reports(summary: DataFrame, items: DataFrame, actions: DataFrame, out_dir: str) -> dict[str, int]:
+    """Write the reports on all suppliers under ``out_dir``; data rows written per report."""
+    found = {
         "variable_items": reports.variable_items_report(items),
         "variable_items_short": reports.variable_items_report(items, with_savings=False),
-        "actionable_items": reports.actionable_items_report(pricing.actionable_items(t, pricing=p)),
-        "vendor_summary": reports.vendor_summary_report(s),
+        "actionable_items": reports.actionable_items_report(actions),
+        "vendor_summary": reports.vendor_summary_report(summary),
     }
-    counts = {}
-    for name, df in written.items():
-        reports.write_csv(df, f"{out_dir}/{name}")
-        counts[name] = reports.count_csv_rows(spark, f"{out_dir}/{name}")
-    if vendors_pricing:
-        report = reports.pricing_report_csv(pricing.pricing_report(t, pricing=p))
-        reports.write_csv(report, f"{out_dir}/pricing", partition_by="vendor")
-        counts["pricing"] = reports.count_csv_rows(spark, f"{out_dir}/pricing")
-    return counts
+    return {name: reports.write_csv(df, f"{out_dir}/{name}") for name, df in found.items()}
 
 
 def csv_export(t: SpendTables, out_dir: str) -> DataFrame:
-    """Write the five reports; one row per report with its data row count."""
-    counts = csv_reports(t, out_dir)
-    spark = t.invoices.sparkSession
-    return spark.createDataFrame(list(counts.items()), "report string, row_count bigint")
+    """Write five reports, the pricing report with a folder per supplier.
+
+    Returns one row per report with the number of its data rows.
+    """
+    priced = staged(pricing.product_pricing(t), "product-pricing")
+    items = staged(pricing.variable_items(t, priced), "variable-items")
+    counts = csv_reports(portfolio.vendor_summary(t), items, pricing.actionable_items(t, pricing=priced), out_dir)
+    report = reports.pricing_report_csv(pricing.pricing_report(t, pricing=priced))
+    counts["pricing"] = reports.write_csv(report, f"{out_dir}/pricing", partition_by="vendor")
+    return t.invoices.sparkSession.createDataFrame(list(counts.items()), "report string, row_count bigint")
 
 
 def portfolio_analysis(t: SpendTables, out_dir: str) -> PortfolioRun:
     """Run every cross-supplier analysis once over ``t`` and write the results."""
-    summary = portfolio.vendor_summary(t).persist(StorageLevel.MEMORY_AND_DISK)
-    priced = pricing.product_pricing(t).persist(StorageLevel.MEMORY_AND_DISK)
-    kpis = portfolio.portfolio_kpis(t, summary)
-    items = pricing.variable_items(t, priced)
-    actions = pricing.actionable_items(t, pricing=priced)
-    variability = market.cross_vendor_variability(t)
-    recs = market.switching_recommendations(t)
-    outputs = {
-        "portfolio_kpis": kpis,
-        "concentration_risk": portfolio.concentration_risk(t, summary),
-        "negotiation_targets": portfolio.negotiation_targets(t, summary),
-        "relationship_tiers": portfolio.relationship_tiers(t, summary),
-        "variable_items": items,
-        "variability_summary": pricing.variability_summary(t, items),
-        "variability_by_vendor": pricing.variability_by_vendor(t, items),
-        "actionable_items": actions,
-        "actionable_summary": pricing.actionable_summary(t, actions),
-        "quick_actions": pricing.quick_actions(t, actions),
-        "cross_vendor_variability": variability,
-        "switching_recommendations": recs,
-        "portfolio_alerts": market.portfolio_alerts(t, variability, recs),
-        "savings_scenarios": portfolio.savings_scenarios(t, kpis),
-        "strategic_insights": portfolio.strategic_insights(t, summary, kpis),
-    }
-    for name, df in outputs.items():
-        df.write.mode("errorifexists").parquet(f"{out_dir}/tables/{name}")
-    counts = csv_reports(t, f"{out_dir}/reports", summary, priced, vendors_pricing=False)
-    return PortfolioRun(summary, outputs, counts)
+    outputs: dict[str, DataFrame] = {}
+
+    def save(name: str, df: DataFrame) -> DataFrame:
+        outputs[name] = written(df, f"{out_dir}/tables/{name}")
+        return outputs[name]
+
+    summary = save("vendor_summary", portfolio.vendor_summary(t))
+    kpis = save("portfolio_kpis", portfolio.portfolio_kpis(t, summary))
+    save("concentration_risk", portfolio.concentration_risk(t, summary))
+    save("negotiation_targets", portfolio.negotiation_targets(t, summary))
+    save("relationship_tiers", portfolio.relationship_tiers(t, summary))
+    save("savings_scenarios", portfolio.savings_scenarios(t, kpis))
+    save("strategic_insights", portfolio.strategic_insights(t, summary, kpis))
+
+    priced = save("product_pricing", pricing.product_pricing(t))
+    items = save("variable_items", pricing.variable_items(t, priced))
+    save("variability_summary", pricing.variability_summary(t, items))
+    save("variability_by_vendor", pricing.variability_by_vendor(t, items))
+    actions = save("actionable_items", pricing.actionable_items(t, pricing=priced))
+    save("actionable_summary", pricing.actionable_summary(t, actions))
+    save("quick_actions", pricing.quick_actions(t, actions))
+
+    prices = save("sold_prices", market.sold_prices(t))
+    variability = save("cross_vendor_variability", market.cross_vendor_variability(t, prices=prices))
+    recs = save("switching_recommendations", market.switching_recommendations(t, prices=prices))
+    save("portfolio_alerts", market.portfolio_alerts(t, variability, recs))
+    return PortfolioRun(summary, outputs, csv_reports(summary, items, actions, f"{out_dir}/reports"))
 
 
 def portfolio_summary_rows(run: PortfolioRun) -> DataFrame:
     """The rows a portfolio run returns: the supplier ranking."""
     return run.summary.select("vendor", "invoice_count", "total_spending", "avg_invoice_value", "percentage")
-
-

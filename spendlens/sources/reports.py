@@ -6,7 +6,7 @@ folder per supplier in a single distributed write.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -69,14 +69,14 @@ def pricing_report_csv(report: DataFrame) -> DataFrame:
     )
 
 
-def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write ``df`` as CSV with a header line; fails if ``path`` exists."""
-    w = df.write.option("header", True).mode("errorifexists")
+def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> int:
+    """Write ``df`` as CSV with a header line and return the number of data rows.
+
+    Rows are counted while they are written. Fails if ``path`` exists.
+    """
+    rows = Observation()
+    w = df.observe(rows, F.count(F.lit(1)).alias("rows")).write.option("header", True).mode("errorifexists")
     if partition_by:
         w = w.partitionBy(partition_by)
     w.csv(path)
-
-
-def count_csv_rows(spark: SparkSession, path: str) -> int:
-    """Data rows written under ``path`` (header lines excluded)."""
-    return spark.read.option("header", True).option("multiLine", True).csv(path).count()
+    return rows.get["rows"]
