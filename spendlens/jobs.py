@@ -2,7 +2,8 @@
 
 ``root`` is a folder holding ``invoices.parquet``, ``line_items.parquet`` and
 ``description_fixes.parquet``. Each job loads the tables, runs one analysis
-over all suppliers and returns the lazy result. Jobs that write tables,
+over all suppliers and returns the lazy result. Short results with a natural
+order, such as the ranking of suppliers, come sorted. Jobs that write tables,
 reports or stream checkpoints put them in a fresh folder under the session's
 ``spark.checkpoint.dir`` and return what they wrote.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.functions.expr import season_rank
 from spendlens.operators import (
     billing,
     classify,
@@ -39,6 +41,15 @@ def _t(spark: SparkSession, root: str, fixes: bool = False):
     return load_tables(spark, root, with_fixes=fixes)
 
 
+def _by_spend(df: DataFrame) -> DataFrame:
+    """Rows of suppliers, the largest spend first."""
+    return df.orderBy(F.col("total_spending").desc_nulls_last(), "vendor")
+
+
+def _by_season(df: DataFrame) -> DataFrame:
+    return df.orderBy("vendor", season_rank("season"))
+
+
 # Loading ---------------------------------------------------------------------
 
 
@@ -51,7 +62,7 @@ def load_invoices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vendor_summary(spark: SparkSession, root: str) -> DataFrame:
-    return portfolio.vendor_summary(_t(spark, root))
+    return _by_spend(portfolio.vendor_summary(_t(spark, root)))
 
 
 def portfolio_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -63,7 +74,7 @@ def concentration_risk(spark: SparkSession, root: str) -> DataFrame:
 
 
 def negotiation_targets(spark: SparkSession, root: str) -> DataFrame:
-    return portfolio.negotiation_targets(_t(spark, root))
+    return _by_spend(portfolio.negotiation_targets(_t(spark, root)))
 
 
 def strategy_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -102,7 +113,7 @@ def vendor_efficiency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_invoices(spark: SparkSession, root: str) -> DataFrame:
-    return vendors.duplicate_invoices(_t(spark, root))
+    return vendors.duplicate_invoices(_t(spark, root)).orderBy("vendor", "filename")
 
 
 def duplicate_exposure(spark: SparkSession, root: str) -> DataFrame:
@@ -145,7 +156,7 @@ def vendor_weekly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vendor_seasonal(spark: SparkSession, root: str) -> DataFrame:
-    return trends.vendor_seasonal(_t(spark, root))
+    return _by_season(trends.vendor_seasonal(_t(spark, root)))
 
 
 def all_vendors_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -161,7 +172,7 @@ def all_vendors_weekly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def all_vendors_seasonal(spark: SparkSession, root: str) -> DataFrame:
-    return trends.all_vendors_seasonal(_t(spark, root))
+    return _by_season(trends.all_vendors_seasonal(_t(spark, root)))
 
 
 def time_insights(spark: SparkSession, root: str) -> DataFrame:

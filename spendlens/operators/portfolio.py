@@ -21,7 +21,7 @@ def _attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
 
 
 def vendor_summary(t: SpendTables) -> DataFrame:
-    """Suppliers ranked by spend on invoices with a vendor and a raw date.
+    """Each supplier's spend on invoices with a vendor and a raw date, and its share.
 
     A malformed date still counts; repeated invoice rows count again in the
     spend but once in ``invoice_count`` (distinct files). ``percentage`` is the

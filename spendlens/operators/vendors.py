@@ -93,7 +93,7 @@ def duplicate_exposure(t: SpendTables, vendors: Vendors = None, duplicates: Data
 
 
 def invoice_details(t: SpendTables, vendors: Vendors = None) -> DataFrame:
-    """Every invoice row of each supplier with its parsed date; newest first."""
+    """Every invoice row of each supplier with its parsed date."""
     return (
         vendor_filter(t.invoices, vendors)
         .select("vendor", "filename", F.col("invoice_date").alias("date"), "total_amount")

@@ -6,6 +6,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from spendlens import jobs
 from spendlens import schema as S
 from spendlens.functions.names import clean_product_name
 from spendlens.operators import market, portfolio, pricing, quality, trends, vendors
@@ -205,17 +206,34 @@ def test_clean_names_match_python_on_real_text(spark, sf001):
     assert not bad[:5]
 
 
-def test_shares_of_seven_suppliers(spark):
-    # Seven suppliers with one dated invoice each, amounts made up for the test.
-    amounts = [D(19000), D(13500), D(7500), D(4500), D(3000), D(1400), D(1100)]
-    inv = [(f"f{i}.pdf", f"V{i}", "2024-01-01", a, TS) for i, a in enumerate(amounts)]
-    tt = SpendTables.from_frames(spark.createDataFrame(inv, S.INVOICES), spark.createDataFrame([], S.LINE_ITEMS))
-    pct = [r.percentage for r in portfolio.vendor_summary(tt).orderBy(F.desc("total_spending")).collect()]
-    assert pct == [38.0, 27.0, 15.0, 9.0, 6.0, 2.8, 2.2]
-    assert portfolio.portfolio_kpis(tt).first().total_spending == D(50000)
-    assert not portfolio.concentration_risk(tt).first().concentrated
-    assert portfolio.negotiation_targets(tt).count() == 7
-    assert {r.rule for r in portfolio.strategy_rules(tt).collect()} == {"consolidate", "volume_leverage"}
+def _spend(spark, amounts):
+    """Tables with one dated invoice per supplier, named V0, V1 and so on."""
+    inv = [(f"f{i}.pdf", f"V{i}", "2024-01-01", D(a), TS) for i, a in enumerate(amounts)]
+    return SpendTables.from_frames(spark.createDataFrame(inv, S.INVOICES), spark.createDataFrame([], S.LINE_ITEMS))
+
+
+def test_shares_round_ties_to_even(spark):
+    # One, three and twelve sixteenths of the total: 6.25, 18.75 and 75 percent.
+    tt = _spend(spark, [520, 1560, 6240])
+    assert {r.vendor: r.percentage for r in portfolio.vendor_summary(tt).collect()} == {"V0": 6.2, "V1": 18.8, "V2": 75.0}
+
+
+def test_rules_fire_beyond_their_limits_only(spark):
+    # Two fifths of the spend, five suppliers and ten thousand dollars are still allowed.
+    at_limit, beyond = _spend(spark, [4000, 3000, 1000, 1000, 1000]), _spend(spark, [4100, 3000, 1000, 1000, 900, 1])
+    assert not portfolio.concentration_risk(at_limit).first().concentrated
+    assert portfolio.concentration_risk(beyond).first().concentrated
+    assert portfolio.strategy_rules(at_limit).count() == 0
+    assert {r.rule: r.metric for r in portfolio.strategy_rules(beyond).collect()} == {"consolidate": 6, "volume_leverage": 10001}
+    assert {r.vendor for r in portfolio.negotiation_targets(at_limit).collect()} == {"V0", "V1"}
+
+
+def test_short_results_come_sorted(spark, sf001):
+    spend = [r.total_spending for r in jobs.vendor_summary(spark, sf001).collect()]
+    known = [s for s in spend if s is not None]
+    assert known == sorted(known, reverse=True) and spend[: len(known)] == known
+    seasons = [(r.vendor, ["Winter", "Spring", "Summer", "Fall", "Unknown"].index(r.season)) for r in jobs.vendor_seasonal(spark, sf001).collect()]
+    assert seasons == sorted(seasons)
 
 
 def test_price_outliers_small(spark):

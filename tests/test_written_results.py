@@ -82,3 +82,14 @@ def test_a_supplier_run_keeps_to_the_chosen(spark, data_dir, tables, tmp_path):
     for folder in folders:
         want = getattr(jobs, folder.rsplit("/", 1)[1])(spark, f"{data_dir}/sf0.001")
         assert _same(want.where(want.vendor.isin(chosen)), spark.read.parquet(folder)), folder
+
+
+def test_diagnostics_hold_all_three_checks(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    found = {(r.check, r.vendor, r.detail, r.value) for r in jobs.source_diagnostics(spark, root).collect()}
+    suspicious = {(r.vendor, r.description, r["count"]) for r in jobs.suspicious_descriptions(spark, root).collect()}
+    assert {f[1:] for f in found if f[0] == "suspicious_description"} == suspicious and suspicious
+    named = {(r.vendor, r["count"]) for r in jobs.named_products(spark, root).collect()}
+    assert {(f[1], f[3]) for f in found if f[0] == "named_product"} == named
+    newest = {(r.vendor, f"{r.filename} | {r.date or ''}", r["rank"]) for r in jobs.recent_invoices(spark, root).collect()}
+    assert {f[1:] for f in found if f[0] == "recent_invoice"} == newest
