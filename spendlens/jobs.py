@@ -379,6 +379,14 @@ def month_close_restatement(spark: SparkSession, root: str) -> DataFrame:
     return billing.month_close_restatement(_t(spark, root))
 
 
+def spend_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return purchases.spend_change_drivers(purchases.named_purchases(_t(spark, root, fixes=True)))
+
+
+def strategic_partners(spark: SparkSession, root: str) -> DataFrame:
+    return purchases.strategic_partners(purchases.named_purchases(_t(spark, root, fixes=True)))
+
+
 def vendor_price_index(spark: SparkSession, root: str) -> DataFrame:
     return market.vendor_price_index(_t(spark, root))
 
@@ -421,11 +429,19 @@ def apply_description_fixes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invoice_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge all invoices into an empty target, then merge them again."""
+    """Merge all invoices into an empty target."""
     inv = _t(spark, root).invoices.drop("invoice_date")
-    out = fresh_dir(spark, "invoice_upsert")
-    maintenance.merge_invoices(None, inv, f"{out}/v1")
-    return maintenance.merge_invoices(f"{out}/v1", inv, f"{out}/v2")
+    return maintenance.merge_invoices(None, inv, f"{fresh_dir(spark, 'invoice_upsert')}/invoices")
+
+
+def restored_invoice_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Write the current invoices with missing totals filled in; return those that had none."""
+    return maintenance.write_restored_totals(_t(spark, root), f"{fresh_dir(spark, 'restored_totals')}/invoices")
+
+
+def payment_holds(spark: SparkSession, root: str) -> DataFrame:
+    """Write payable and held invoices; return the held ones with their reasons."""
+    return maintenance.write_payment_decisions(_t(spark, root), f"{fresh_dir(spark, 'payment_holds')}/invoices")
 
 
 def csv_export(spark: SparkSession, root: str) -> DataFrame:

@@ -1,13 +1,17 @@
-"""Invoices over time: what was billed twice, and what was not yet known at month end."""
+"""Auditing invoices: double billing, missing totals, payment holds, and month-end restatements."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.expr import month_start, nonblank, parse_invoice_date
 from spendlens.functions.names import normalize_name
+from spendlens.operators.market import PRICE_OUTLIERS_SQL, lines_at_odd_prices
 from spendlens.operators.merges import INVOICE_UPSERT_SQL, latest_invoices
+from spendlens.operators.quality import VALIDATE_INVOICES_SQL, invoice_issues
 from spendlens.sources.tables import SpendTables
 
 
@@ -54,12 +58,8 @@ def files_with_same_lines(pairs: DataFrame, line_items: DataFrame) -> DataFrame:
     return kinds.groupBy(F.col("pair").alias("filename")).agg(F.max(F.abs("left")).alias("left")).where("left = 0").drop("left")
 
 
-def double_billed_invoices(t: SpendTables, max_days: int = 7) -> DataFrame:
-    """Invoices that probably bill a purchase again under another file name.
-
-    An earlier invoice of the same supplier, in any spelling, has the same amount and is
-    at most ``max_days`` older. ``same_lines`` tells whether the lines agree as well.
-    """
+def repeated_bills(t: SpendTables, max_days: int = 7) -> DataFrame:
+    """Invoices with a close predecessor of the same amount from the same supplier, in any spelling."""
     current = (
         latest_invoices(t.invoices)
         .withColumn("invoice_date", parse_invoice_date("date"))
@@ -72,7 +72,16 @@ def double_billed_invoices(t: SpendTables, max_days: int = 7) -> DataFrame:
             F.struct(normalize_name(F.col("vendor")), "total_amount").alias("group"),
         )
     )
-    found = close_predecessors(current, max_days)
+    return close_predecessors(current, max_days)
+
+
+def double_billed_invoices(t: SpendTables, max_days: int = 7) -> DataFrame:
+    """Invoices that probably bill a purchase again under another file name.
+
+    An earlier invoice of the same supplier has the same amount and is at most
+    ``max_days`` older. ``same_lines`` tells whether the lines agree as well.
+    """
+    found = repeated_bills(t, max_days)
     same = files_with_same_lines(found, t.line_items).withColumn("same_lines", F.lit(True))
     return found.join(same, "filename", "left").select(
         "filename",
@@ -85,6 +94,73 @@ def double_billed_invoices(t: SpendTables, max_days: int = 7) -> DataFrame:
     )
 
 
+def line_totals(line_items: DataFrame) -> DataFrame:
+    """Per file, its lines and what they add up to.
+
+    A line's amount is its total price or else quantity times unit price. Lines without
+    either are counted in ``unknown_lines`` and left out of ``restored_total``.
+    """
+    amount = F.coalesce(F.col("total_price").cast("decimal(38,8)"), F.col("quantity") * F.col("unit_price"))
+    return line_items.groupBy("filename").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.count_if(amount.isNull()).alias("unknown_lines"),
+        F.sum(amount).cast("decimal(38,8)").alias("restored_total"),
+    )
+
+
+def restored_totals(t: SpendTables) -> DataFrame:
+    """The current invoice of every file, missing totals filled in from complete lines.
+
+    ``restored`` marks filled totals. For invoices without a stated total, ``line_count``,
+    ``unknown_lines``, ``restored_total`` and ``complete`` tell what the lines gave.
+    """
+    current = latest_invoices(t.invoices)
+    missing = F.col("total_amount").isNull()
+    lines = F.coalesce("line_count", F.lit(0))
+    unknown = F.coalesce("unknown_lines", F.lit(0))
+    found = current.join(line_totals(t.line_items), "filename", "left").select(
+        *current.columns,
+        F.when(missing, lines).alias("line_count"),
+        F.when(missing, unknown).alias("unknown_lines"),
+        F.when(missing, F.col("restored_total")).alias("restored_total"),
+        F.when(missing, (lines > 0) & (unknown == 0)).alias("complete"),
+    )
+    filled = F.coalesce("total_amount", F.when(F.col("complete"), F.col("restored_total").cast("decimal(18,4)")))
+    return found.withColumn("restored", missing & F.coalesce("complete", F.lit(False))).withColumn("total_amount", filled)
+
+
+def payment_decisions(t: SpendTables, margin: Decimal = Decimal("1.1")) -> DataFrame:
+    """The current invoice of every file with the sorted ``reasons`` to hold its payment.
+
+    Besides the issues of the invoice row these are ``double_billed``, ``no_lines``,
+    ``odd_price`` (a line far from the usual price of its product) and ``overstated``
+    (a total over ``margin`` times the sum of the lines). Without a reason it can be paid.
+    """
+    current = SpendTables(latest_invoices(t.invoices), t.line_items)
+    twice = repeated_bills(t).select("filename", F.lit(True).alias("twice"))
+    odd = lines_at_odd_prices(t).select("filename", F.lit(True).alias("odd")).distinct()
+    known = F.when(F.col("unknown_lines") == 0, F.col("restored_total").cast("decimal(28,8)"))
+    found = [
+        F.when(F.col("twice"), "double_billed"),
+        F.when(F.col("line_count").isNull(), "no_lines"),
+        F.when(F.col("odd"), "odd_price"),
+        F.when((known >= 0) & (F.col("total_amount") > known * F.lit(margin)), "overstated"),
+    ]
+    return (
+        invoice_issues(current)
+        .join(line_totals(t.line_items), "filename", "left")
+        .join(twice, "filename", "left")
+        .join(odd, "filename", "left")
+        .select(
+            "filename",
+            "vendor",
+            "date",
+            "total_amount",
+            F.array_sort(F.concat("issues", F.array_compact(F.array(*found)))).alias("reasons"),
+        )
+    )
+
+
 def month_close_restatement(t: SpendTables, close_day: int = 6) -> DataFrame:
     """Per supplier and month, spend as known when the month was closed and as known now.
 
@@ -160,3 +236,29 @@ SELECT vendor, month, CAST(COALESCE(SUM(c.amount), 0) AS DECIMAL(28,4)) AS spend
        COUNT(*) FILTER (c.filename IS NULL) AS late_files
 FROM at_close c FULL JOIN now n USING (vendor, month, filename) GROUP BY ALL
 """
+
+_LINE_TOTALS = """
+  SELECT filename, COUNT(*) AS line_count,
+         COUNT(*) FILTER (total_price IS NULL AND quantity * unit_price IS NULL) AS unknown_lines,
+         SUM(COALESCE(CAST(total_price AS DECIMAL(38,8)), quantity * unit_price)) AS restored_total
+  FROM line_items GROUP BY filename"""
+
+RESTORED_INVOICE_TOTALS_SQL = f"""
+SELECT filename, vendor, date, COALESCE(line_count, 0) AS line_count, COALESCE(unknown_lines, 0) AS unknown_lines,
+       restored_total, COALESCE(unknown_lines = 0, false) AS complete
+FROM ({INVOICE_UPSERT_SQL}) LEFT JOIN ({_LINE_TOTALS}) USING (filename)
+WHERE total_amount IS NULL
+"""
+
+PAYMENT_HOLDS_SQL = f"""
+WITH current AS ({INVOICE_UPSERT_SQL}),
+reasons AS (
+  SELECT filename, unnest(issues) AS reason FROM ({VALIDATE_INVOICES_SQL.replace("FROM invoices i", "FROM current i")})
+  UNION SELECT filename, 'double_billed' FROM ({DOUBLE_BILLED_INVOICES_SQL})
+  UNION SELECT filename, 'no_lines' FROM current WHERE filename NOT IN (SELECT filename FROM line_items)
+  UNION SELECT filename, 'odd_price' FROM line_items WHERE line_id IN (SELECT line_id FROM ({PRICE_OUTLIERS_SQL}))
+  UNION SELECT filename, 'overstated' FROM current JOIN ({_LINE_TOTALS}) USING (filename)
+        WHERE unknown_lines = 0 AND restored_total >= 0 AND total_amount * 10 > restored_total * 11)
+SELECT filename, vendor, date, total_amount, list_sort(list(reason)) AS reasons
+FROM current JOIN reasons USING (filename) GROUP BY ALL
+"""

@@ -278,37 +278,36 @@ def vendor_price_index(t: SpendTables) -> DataFrame:
     )
 
 
-def lower_medians(prices: DataFrame, key: str, value: str) -> DataFrame:
-    """Exact lower median of ``value`` per ``key``: the value at rank ceil(n/2).
+def lines_at_odd_prices(t: SpendTables, factor: int = 5) -> DataFrame:
+    """Whole lines priced over ``factor`` times, or under 1/``factor`` of, the
+    product's lower-median price (``median_price``).
 
-    Values are first counted per (key, value), so the window that accumulates
-    ranks sees distinct prices only, not every line of a hot product.
+    Lines are first counted per price, so the window that finds the median sees
+    distinct prices only, and only lines at an odd price are joined again.
     """
-    counts = prices.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = Window.partitionBy(key)
-    ranked = counts.withColumn("_cum", F.sum("_c").over(w)).withColumn("_n", F.sum("_c").over(totals))
-    return (
-        ranked.where(F.col("_cum") >= F.ceil(F.col("_n") / 2))
-        .groupBy(key)
-        .agg(F.min(value).alias("median"))
+    li = t.line_items.where(nonblank("description") & (F.col("unit_price") > 0))
+    product = Window.partitionBy("description")
+    so_far = product.orderBy("unit_price").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upper_half = F.sum("n").over(so_far) * 2 >= F.sum("n").over(product)
+    prices = (
+        li.groupBy("description", "unit_price")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("_half", F.when(upper_half, F.col("unit_price")))
+        .withColumn("median_price", F.min("_half").over(product))
     )
+    p, m = F.col("unit_price"), F.col("median_price")
+    odd = prices.where((p > m * factor) | (p * factor < m)).select("description", "unit_price", "median_price")
+    return li.join(odd, ["description", "unit_price"])
 
 
 def price_outliers(t: SpendTables, factor: int = 5) -> DataFrame:
-    """Lines priced over ``factor`` times, or under 1/``factor`` of, the
-    product's lower-median price."""
-    li = t.line_items.where(nonblank("description") & (F.col("unit_price") > 0))
-    med = lower_medians(li.select("description", "unit_price"), "description", "unit_price")
-    j = li.join(med, "description")
-    return j.where(
-        (F.col("unit_price") > F.col("median") * factor) | (F.col("unit_price") * factor < F.col("median"))
-    ).select(
+    """Lines whose price is over ``factor`` times away from the product's usual price."""
+    return lines_at_odd_prices(t, factor).select(
         "line_id",
         "description",
         "unit_price",
-        F.col("median").alias("median_price"),
-        ratio(F.col("unit_price"), F.col("median")).alias("ratio"),
+        "median_price",
+        ratio(F.col("unit_price"), F.col("median_price")).alias("ratio"),
     )
 
 

@@ -54,8 +54,11 @@ def apply_fixes(line_items: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def apply_description_fixes(line_items: DataFrame, fixes: DataFrame) -> DataFrame:
-    """Every line once, the latest usable correction per line applied."""
-    return apply_fixes(line_items, latest_fix_per_line(usable_fixes(line_items, fixes)))
+    """Every line once, the latest usable correction per line applied.
+
+    Corrections of unknown lines find no line to join, so they need no check here.
+    """
+    return apply_fixes(line_items, latest_fix_per_line(fixes.where(nonblank("new_description"))))
 
 
 def latest_invoices(invoices: DataFrame) -> DataFrame:

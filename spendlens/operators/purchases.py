@@ -15,6 +15,7 @@ from spendlens.functions.expr import nonblank, parse_invoice_date
 from spendlens.functions.names import collapse_ws, strip_ws, with_clean_name
 from spendlens.operators.merges import INVOICE_UPSERT_SQL, latest_fix_per_line, latest_invoices
 from spendlens.operators.quality import CLEAN_PRODUCT_NAMES_SQL
+from spendlens.session import staged
 from spendlens.sources.tables import SpendTables
 
 USABLE = "usable"
@@ -44,8 +45,8 @@ def _respelled(rows: DataFrame, names: DataFrame, column: str) -> DataFrame:
     return joined.withColumn(column, F.col("_spelling")).drop("_key", "_spelling")
 
 
-def tagged_purchases(t: SpendTables) -> DataFrame:
-    """Every line once, as curated, with a ``status``.
+def settled_lines(t: SpendTables) -> DataFrame:
+    """Every line once, as curated, with its corrected ``description`` and a ``status``.
 
     ``usable`` lines belong to purchases. The others tell what their file lacks:
     ``no_invoice``, ``blank_vendor`` or ``invalid_date``, the first that applies.
@@ -67,12 +68,12 @@ def tagged_purchases(t: SpendTables) -> DataFrame:
         .when(F.col("invoice_date").isNull(), "invalid_date")
         .otherwise(USABLE)
     )
-    return with_clean_name(_respelled(lines, categories, "category"), "description", "product").select(
+    return _respelled(lines, categories, "category").select(
         "line_id",
         "filename",
         "vendor",
         "invoice_date",
-        "product",
+        "description",
         "category",
         "quantity",
         "unit_price",
@@ -81,21 +82,40 @@ def tagged_purchases(t: SpendTables) -> DataFrame:
     )
 
 
+def tagged_purchases(t: SpendTables) -> DataFrame:
+    """The settled lines with their cleaned ``product`` name in place of the description."""
+    lines = settled_lines(t)
+    columns = ["product" if c == "description" else c for c in lines.columns]
+    return with_clean_name(lines, "description", "product").select(*columns)
+
+
 def curated_purchases(t: SpendTables) -> DataFrame:
     """Every usable line once, under its current invoice, with settled names."""
     return tagged_purchases(t).where(F.col("status") == USABLE).drop("status")
 
 
-def supplier_products(purchases: DataFrame) -> DataFrame:
+def named_purchases(t: SpendTables) -> DataFrame:
+    """Usable lines with a quantity, a price and a ``name`` that keeps the pack size.
+
+    The name is the corrected description in lower case with single spaces, without a
+    leading code such as ``0 1.00 7730215``.
+    """
+    lines = settled_lines(t).where((F.col("status") == USABLE) & (F.col("quantity") > 0) & (F.col("unit_price") > 0))
+    without_code = F.regexp_replace(tidied("description"), r"(?U)^\d+ \d+\.\d+ \d+(?= |\z)", "")
+    name = F.lower(F.ltrim(without_code))
+    return lines.withColumn("name", name).where("name <> ''").select("vendor", "invoice_date", "name", "quantity", "unit_price")
+
+
+def supplier_products(purchases: DataFrame, product: Column | str = "product") -> DataFrame:
     """What each supplier sold of each product: ``spend``, ``quantity`` and lower-median ``price``.
 
-    Products are equal in any case. Lines are counted by price first, so the window
-    that finds the median sees the distinct prices of a product only.
+    Lines are counted by price first, so the window that finds the median sees the
+    distinct prices of a product only.
     """
-    named = ~F.col("product").isin("Unknown Product", "Product")
+    product = F.col(product) if isinstance(product, str) else product
     prices = (
-        purchases.where(named & (F.col("quantity") > 0) & (F.col("unit_price") > 0))
-        .groupBy("vendor", F.lower("product").alias("product"), "unit_price")
+        purchases.where((F.col("quantity") > 0) & (F.col("unit_price") > 0))
+        .groupBy("vendor", product.alias("product"), "unit_price")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("quantity"))
     )
     product = Window.partitionBy("vendor", "product")
@@ -120,7 +140,8 @@ def supplier_consolidation(purchases: DataFrame, sellers_per_part: int = SELLERS
     are dealt into parts of about ``sellers_per_part``, so that no task compares all of
     them. The number of pairs depends on suppliers and products, not on purchases.
     """
-    sold = supplier_products(purchases)
+    named = purchases.where(~F.col("product").isin("Unknown Product", "Product"))
+    sold = supplier_products(named, F.lower("product"))
     parts = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("product")) / sellers_per_part).cast("int")
     sold = sold.withColumn("parts", parts)
     own = sold.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
@@ -155,6 +176,88 @@ def supplier_consolidation(purchases: DataFrame, sellers_per_part: int = SELLERS
     )
 
 
+def strategic_partners(purchases: DataFrame, partners: int = 5) -> DataFrame:
+    """The suppliers on which to concentrate purchases, in the order they were chosen.
+
+    ``purchases`` has vendor, name, quantity and unit price. A partner serves all
+    purchases of a name it sells, at its lower-median price or that of a cheaper partner;
+    the rest costs what it did. Each step adds the supplier that makes the total lowest.
+    It reads one row per supplier and name, and only the chosen supplier reaches the driver.
+    """
+    offers = staged(supplier_products(purchases, "name"), "supplier-products")
+    names = staged(
+        offers.groupBy("product").agg(
+            F.sum("spend").cast("decimal(38,8)").alias("cost"),
+            F.sum("spend").cast("decimal(38,8)").alias("paid"),
+            F.sum("quantity").cast("decimal(19,4)").alias("quantity"),
+            F.lit(None).cast("decimal(18,4)").alias("best"),
+        ),
+        "purchased-names",
+    )
+    paid = names.agg(F.sum("paid")).first()[0]
+    chosen, total = [], paid
+    while len(chosen) < partners and total is not None:
+        served = F.col("quantity") * F.least("best", "price")
+        steps = offers.select("vendor", "product", "price").join(names, "product")
+        change = steps.groupBy("vendor").agg(F.sum(served - F.col("cost")).alias("change"))
+        found = change.where("change < 0").orderBy("change", "vendor").first()
+        if found is None:
+            break
+        own = offers.where(F.col("vendor") == found.vendor).select("product", "price")
+        names = names.join(own, "product", "left").select(
+            "product",
+            F.when(F.col("price").isNull(), F.col("cost")).otherwise(served).cast("decimal(38,8)").alias("cost"),
+            "paid",
+            "quantity",
+            F.least("best", "price").alias("best"),
+        )
+        names = staged(names, "served-names")
+        sums = names.agg(F.sum("cost").alias("total"), F.sum(F.when(F.col("best").isNotNull(), F.col("paid"))).alias("served")).first()
+        total = sums.total
+        chosen.append((len(chosen) + 1, found.vendor, float(total), float(paid - total), float(sums.served) / float(paid) * 100))
+    return purchases.sparkSession.createDataFrame(
+        chosen, "rank int, vendor string, total_cost double, savings double, served_pct double"
+    )
+
+
+def spend_change_drivers(purchases: DataFrame) -> DataFrame:
+    """Per supplier and year, what changed its spend: prices, volumes, new and dropped products.
+
+    ``purchases`` has vendor, invoice date, name, quantity and unit price. Names sold in
+    both years are compared at last year's average prices. Each year's sums count once as
+    the year itself and once as the year before the next, so no year is joined to another.
+    """
+    amount = F.col("quantity").cast("decimal(19,4)") * F.col("unit_price")
+    yearly = purchases.groupBy("vendor", "name", F.year("invoice_date").alias("year")).agg(
+        F.sum(amount).cast("double").alias("spend"), F.sum("quantity").cast("double").alias("quantity")
+    )
+    years = F.broadcast(yearly.agg(F.min("year").alias("first"), F.max("year").alias("last")))
+    sides = yearly.select("vendor", "name", F.explode(F.array("year", F.col("year") + 1)).alias("in_year"), "year", "spend", "quantity")
+    now, before = F.col("year") == F.col("in_year"), F.col("year") < F.col("in_year")
+    pairs = sides.groupBy("vendor", "name", "in_year").agg(
+        F.max(F.when(now, F.col("spend"))).alias("spend"),
+        F.max(F.when(now, F.col("quantity"))).alias("quantity"),
+        F.max(F.when(before, F.col("spend"))).alias("previous"),
+        F.max(F.when(before, F.col("quantity"))).alias("previous_quantity"),
+    )
+    is_new, dropped = F.col("previous").isNull(), F.col("spend").isNull()
+    kept = ~is_new & ~dropped
+    total = lambda c, when=None: F.coalesce(F.sum(c if when is None else F.when(when, c)), F.lit(0.0))
+    at_old_prices = F.sum(F.when(kept, F.col("quantity") * F.col("previous") / F.col("previous_quantity")))
+    return (
+        pairs.join(years, (F.col("in_year") > F.col("first")) & (F.col("in_year") <= F.col("last")))
+        .groupBy("vendor", F.col("in_year").alias("year"))
+        .agg(
+            total(F.col("previous")).alias("previous_spend"),
+            total(F.col("spend")).alias("spend"),
+            total(F.col("previous"), dropped).alias("dropped_spend"),
+            total(F.col("spend"), is_new).alias("new_spend"),
+            (F.sum(F.when(kept, F.col("spend"))) / at_old_prices * 100).alias("price_index"),
+            (at_old_prices / F.sum(F.when(kept, F.col("previous"))) * 100).alias("volume_index"),
+        )
+    )
+
+
 _WS = r"[\t\n\x0B\f\r \x{85}\p{Z}]"
 
 
@@ -170,8 +273,7 @@ def _spellings_sql(column: str, table: str) -> str:
   GROUP BY key"""
 
 
-# DuckDB statements stating what the purchase queries return.
-CURATED_PURCHASES_SQL = f"""
+_HEADERS_AND_FIXES = f"""
 WITH current AS ({INVOICE_UPSERT_SQL}),
 vendors AS ({_spellings_sql("vendor", "current")}),
 categories AS ({_spellings_sql("category", "line_items")}),
@@ -184,7 +286,10 @@ fixed AS (
   SELECT l.line_id, COALESCE(f.text, l.description) AS description
   FROM line_items l LEFT JOIN (
     SELECT line_id, arg_max(new_description, (fixed_at, fix_id)) AS text FROM description_fixes
-    WHERE new_description <> '' GROUP BY line_id) f USING (line_id)),
+    WHERE new_description <> '' GROUP BY line_id) f USING (line_id))"""
+
+# DuckDB statements stating what the purchase queries return.
+CURATED_PURCHASES_SQL = f"""{_HEADERS_AND_FIXES},
 names AS ({CLEAN_PRODUCT_NAMES_SQL.replace("FROM line_items", "FROM fixed")})
 SELECT l.line_id, l.filename, h.vendor, h.invoice_date, n.product,
        CASE WHEN c.key <> 'general' THEN c.spelling END AS category, l.quantity, l.unit_price, l.total_price
@@ -217,3 +322,28 @@ SELECT s.vendor, CAST(s.spend AS DOUBLE) AS spend, b.alternative_vendor,
 FROM (SELECT vendor, SUM(spend) AS spend FROM sold GROUP BY vendor) s
 LEFT JOIN best b ON b.vendor = s.vendor AND b.place = 1
 """
+
+_NAMED_PURCHASES = rf"""{_HEADERS_AND_FIXES}
+SELECT * FROM (
+  SELECT h.vendor, h.invoice_date, l.quantity, l.unit_price,
+         lower(ltrim(regexp_replace({_tidied_sql("f.description")}, '^\p{{Nd}}+ \p{{Nd}}+\.\p{{Nd}}+ \p{{Nd}}+( |$)', ''))) AS name
+  FROM line_items l JOIN headers h USING (filename) JOIN fixed f USING (line_id)
+  WHERE h.invoice_date IS NOT NULL AND l.quantity > 0 AND l.unit_price > 0)
+WHERE name <> ''
+"""
+
+SPEND_CHANGE_DRIVERS_SQL = f"""
+WITH y AS (
+  SELECT vendor, name, year(invoice_date) AS year, CAST(SUM(quantity * unit_price) AS DOUBLE) AS spend,
+         CAST(SUM(quantity) AS DOUBLE) AS quantity
+  FROM ({_NAMED_PURCHASES}) GROUP BY ALL),
+p AS (
+  SELECT vendor, name, year, a.spend, a.quantity, b.spend AS previous, b.quantity AS previous_quantity
+  FROM y a FULL JOIN (SELECT vendor, name, year + 1 AS year, spend, quantity FROM y) b USING (vendor, name, year))
+SELECT vendor, CAST(year AS INTEGER) AS year, COALESCE(SUM(previous), 0) AS previous_spend, COALESCE(SUM(spend), 0) AS spend,
+       COALESCE(SUM(previous) FILTER (spend IS NULL), 0) AS dropped_spend,
+       COALESCE(SUM(spend) FILTER (previous IS NULL), 0) AS new_spend,
+       100 * SUM(spend) FILTER (previous IS NOT NULL) / SUM(quantity * previous / previous_quantity) AS price_index,
+       100 * SUM(quantity * previous / previous_quantity) / SUM(previous) FILTER (spend IS NOT NULL) AS volume_index
+FROM p WHERE year > (SELECT MIN(year) FROM y) AND year <= (SELECT MAX(year) FROM y) GROUP BY ALL
+"""

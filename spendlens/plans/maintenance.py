@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from spendlens.operators import merges, purchases, quality
+from spendlens.operators import billing, merges, purchases, quality
+from spendlens.session import written
 from spendlens.sources.tables import SpendTables
 
 _LINE_COLS = ["line_id", "filename", "description", "category", "quantity", "unit_price", "total_price"]
@@ -67,3 +68,19 @@ def write_purchases(t: SpendTables, out_path: str) -> DataFrame:
     )
     written = tagged.sparkSession.read.schema(tagged.schema).parquet(f"{out_path}/lines")
     return written.where(F.col("status") == purchases.USABLE).drop("status")
+
+
+def write_restored_totals(t: SpendTables, out_path: str) -> DataFrame:
+    """Write every current invoice, missing totals filled in where its lines are complete.
+
+    Returns the invoices without a stated total and what their lines gave.
+    """
+    found = written(billing.restored_totals(t), out_path).where(F.col("line_count").isNotNull())
+    return found.select("filename", "vendor", "date", "line_count", "unknown_lines", "restored_total", "complete")
+
+
+def write_payment_decisions(t: SpendTables, out_path: str) -> DataFrame:
+    """Write every current invoice once, under ``held=true`` or ``held=false``; return those held."""
+    decided = billing.payment_decisions(t).withColumn("held", F.size("reasons") > 0)
+    decided.write.mode("errorifexists").partitionBy("held").parquet(out_path)
+    return decided.sparkSession.read.schema(decided.schema).parquet(out_path).where("held").drop("held")

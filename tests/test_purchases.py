@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spendlens import jobs, load_tables
 from spendlens import schema as S
 from spendlens.operators import billing, market, purchases, trends
-from spendlens.plans.maintenance import write_purchases
+from spendlens.plans.maintenance import write_payment_decisions, write_purchases, write_restored_totals
 from spendlens.sources.tables import SpendTables
 from tests.compare import assert_same, duck
 
@@ -20,6 +20,9 @@ CASES = [
     ("supplier_consolidation", purchases.SUPPLIER_CONSOLIDATION_SQL, ["vendor"]),
     ("double_billed_invoices", billing.DOUBLE_BILLED_INVOICES_SQL, ["filename"]),
     ("month_close_restatement", billing.MONTH_CLOSE_RESTATEMENT_SQL, ["vendor", "month"]),
+    ("spend_change_drivers", purchases.SPEND_CHANGE_DRIVERS_SQL, ["vendor", "year"]),
+    ("restored_invoice_totals", billing.RESTORED_INVOICE_TOTALS_SQL, ["filename"]),
+    ("payment_holds", billing.PAYMENT_HOLDS_SQL, ["filename"]),
     ("vendor_price_index", market.VENDOR_PRICE_INDEX_SQL, ["vendor", "month"]),
     ("category_spend_by_month", trends.CATEGORY_SPEND_BY_MONTH_SQL, ["category", "month"]),
 ]
@@ -233,3 +236,77 @@ def test_category_months_add_up_to_the_breakdown(spark, sf001):
         want[category] = (n - (less.n if less else 0), value - ((less.x if less else 0) or 0))
     got = {category: (n, value) for category, n, value in per_month.collect()}
     assert got == {k: v for k, v in want.items() if v[0]} and undated
+
+
+def test_partners_are_chosen_greedily(spark):
+    rng = random.Random(2)
+    lines = [(f"V{rng.randrange(9)}", f"p{rng.randrange(12)}", D(rng.randint(1, 9)), D(rng.randint(1, 40)) / 4) for _ in range(150)]
+    frame = spark.createDataFrame(lines, "vendor string, name string, quantity decimal(18,4), unit_price decimal(18,4)")
+    prices = defaultdict(list)
+    for vendor, name, _, price in lines:
+        prices[vendor, name].append(price)
+    median = {k: sorted(v)[(len(v) + 1) // 2 - 1] for k, v in prices.items()}
+
+    def cost(partners):
+        offers = lambda name: [median[p, name] for p in partners if (p, name) in median]
+        return sum(q * (min(offers(name)) if offers(name) else price) for _, name, q, price in lines)
+
+    paid, partners, want = cost([]), [], []
+    while len(partners) < 5:
+        total, vendor = min((cost([*partners, v]), v) for v in {line[0] for line in lines} - set(partners))
+        if total >= cost(partners):
+            break
+        partners.append(vendor)
+        served = sum(q * price for _, name, q, price in lines if any((p, name) in median for p in partners))
+        want.append((len(partners), vendor, float(total), float(paid - total), pytest.approx(float(served / paid * 100))))
+    assert [tuple(r) for r in purchases.strategic_partners(frame).orderBy("rank").collect()] == want and want
+    assert purchases.strategic_partners(frame.where("false")).count() == 0
+
+
+def test_names_keep_their_size_and_lose_their_code(spark, t):
+    texts = ["0 1.00 7730215 OAT  MILK 6 CT", "Olive Oil 12 oz", "0 10.00 318804", "0 1.00 77x Rye", "\u00a0tea "]
+    lines = [(i, "f", text, None, D(1), D(1), D(1)) for i, text in enumerate(texts)]
+    invoice = [("f", "Acme", "2024-01-01", D(5), dt.datetime(2024, 1, 1))]
+    own = SpendTables.from_frames(
+        spark.createDataFrame(invoice, S.INVOICES), spark.createDataFrame(lines, S.LINE_ITEMS), t.description_fixes.where("false")
+    )
+    names = {r.name for r in purchases.named_purchases(own).collect()}
+    assert names == {"oat milk 6 ct", "olive oil 12 oz", "0 1.00 77x rye", "tea"}
+
+
+def test_drivers_tell_prices_from_volumes(spark):
+    schema = "vendor string, invoice_date date, name string, quantity decimal(18,4), unit_price decimal(18,4)"
+    first, second = dt.date(2023, 5, 1), dt.date(2024, 5, 1)
+    before = [("Acme", first, "tea", D(2), D(3)), ("Acme", first, "rye", D(4), D(1)), ("Acme", first, "salt", D(1), D(5))]
+
+    def drivers(quantity, price):
+        after = [("Acme", second, n, q * quantity, p * price) for _, _, n, q, p in before[:2]] + [("Acme", second, "oil", D(1), D(9))]
+        return purchases.spend_change_drivers(spark.createDataFrame(before + after, schema)).collect()
+
+    for quantity, price in ((1, 1), (2, 1), (1, 2)):
+        (row,) = drivers(quantity, price)
+        assert (row.year, row.previous_spend, row.dropped_spend, row.new_spend) == (2024, 15, 5, 9)
+        assert (row.price_index, row.volume_index) == (pytest.approx(100 * price), pytest.approx(100 * quantity))
+
+
+def test_restored_totals_fill_only_gaps(spark, t, rows, tmp_path):
+    write_restored_totals(t, f"{tmp_path}/invoices")
+    written = {r.filename: r for r in spark.read.parquet(f"{tmp_path}/invoices").collect()}
+    held = defaultdict(list)
+    for r in rows[1]:
+        held[r[1]].append(r[6] if r[6] is not None else None if None in r[4:6] else r[4] * r[5])
+    current = _current(rows[0])
+    assert set(written) == set(current)
+    for name, r in written.items():
+        stated, amounts = current[name][3], held[name]
+        gap = stated is None and bool(amounts) and None not in amounts
+        assert r.restored == gap and r.total_amount == (sum(amounts) if gap else stated)
+
+
+def test_every_invoice_is_paid_or_held(spark, t, rows, tmp_path):
+    held = {r.filename: r.reasons for r in write_payment_decisions(t, f"{tmp_path}/invoices").collect()}
+    every = spark.read.parquet(f"{tmp_path}/invoices")
+    assert sorted(r.filename for r in every.collect()) == sorted(_current(rows[0]))
+    assert {r.filename for r in every.where("held = 'true'").collect()} == set(held)
+    assert all(r == sorted(set(r)) and r for r in held.values())
+    assert {"double_billed", "no_lines", "overstated", "missing_amount"} <= {x for r in held.values() for x in r}
