@@ -176,14 +176,18 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def harmless(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The documents that score below ``threshold``, with all their columns."""
+    """The documents that score below ``threshold``, with all their columns.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores = _text_scores(model)
-        for batch in batches:
-            yield batch.filter(pa.array(scores(batch.column("text")) < threshold))
+    Only texts go to Python, and only scores come back.
+    """
+
+    @F.arrow_udf("double")
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        run = _text_scores(model)
+        for texts in batches:
+            yield pa.array(run(texts))
 
-    return documents.mapInArrow(run, documents.schema)
+    return documents.where(scores(F.col("text").cast("string")) < threshold)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
