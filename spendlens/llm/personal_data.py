@@ -160,11 +160,16 @@ def _scored(text: Column, kind: str, spans: Column) -> Column:
 
 
 def personal_spans(documents: DataFrame) -> DataFrame:
-    """``documents`` with ``personal``: spans ordered by start, then by kind as in ``KINDS``."""
-    whole = documents.withColumn("_text", F.coalesce(F.col("text").cast("string"), F.lit("")))
-    whole = whole.withColumns({f"_{k}": _spans(F.col("_text"), k) for k in KINDS})
-    found = F.concat(*[_scored(F.col("_text"), k, F.col(f"_{k}")) for k in KINDS])
-    return whole.withColumn("personal", F.array_sort(found)).drop("_text", *(f"_{k}" for k in KINDS))
+    """``documents`` with ``personal``: spans ordered by start, then by kind as in ``KINDS``.
+
+    A column of that name is replaced; all others stay as they are.
+    """
+    # The row stays apart while columns of this function's own stand beside it.
+    whole = documents.select(F.struct("*").alias("row"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    whole = whole.withColumns({k: _spans(F.col("text"), k) for k in KINDS})
+    found = F.array_sort(F.concat(*[_scored(F.col("text"), k, F.col(k)) for k in KINDS]))
+    kept = [F.col("row")[c].alias(c) for c in documents.columns if c != "personal"]
+    return whole.select(*kept, found.alias("personal"))
 
 
 def masked(documents: DataFrame) -> DataFrame:
@@ -186,7 +191,8 @@ def masked(documents: DataFrame) -> DataFrame:
         return F.concat(state["out"], F.substr(text, state["at"] + 1, F.length(text)))
 
     clean = F.when(F.size("personal") > 0, F.aggregate("personal", start, step, rest)).otherwise(text)
-    return personal_spans(documents).withColumn("text", clean).select(*documents.columns)
+    found = personal_spans(documents.select(F.struct("*").alias("row"), "text"))
+    return found.select(*[clean.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns])
 
 
 def _is_kind(kind: str) -> Callable[[Column], Column]:
