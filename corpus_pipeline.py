@@ -18,7 +18,7 @@ from spendlens.llm import decontamination, packing, personal_data, similarity_jo
 from spendlens.session import staged
 
 
-ROW_KEY = "row_key"
+ROW_KEY = "_corpus_pipeline_row"  # no column of the documents
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
