@@ -387,6 +387,10 @@ def strategic_partners(spark: SparkSession, root: str) -> DataFrame:
     return purchases.strategic_partners(purchases.named_purchases(_t(spark, root, fixes=True)))
 
 
+def pack_size_savings(spark: SparkSession, root: str) -> DataFrame:
+    return purchases.pack_size_savings(purchases.named_purchases(_t(spark, root, fixes=True)))
+
+
 def vendor_price_index(spark: SparkSession, root: str) -> DataFrame:
     return market.vendor_price_index(_t(spark, root))
 

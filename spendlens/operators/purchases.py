@@ -258,6 +258,50 @@ def spend_change_drivers(purchases: DataFrame) -> DataFrame:
     )
 
 
+# What one of each unit holds: kilograms, litres or pieces.
+UNITS = {
+    "lb": ("weight", "0.45359237"),
+    "oz": ("weight", "0.028349523125"),
+    "kg": ("weight", "1"),
+    "gal": ("volume", "3.785411784"),
+    "ml": ("volume", "0.001"),
+    "ct": ("count", "1"),
+}
+_SIZED = rf"^(.+) ([0-9]{{1,5}}(?:\.[0-9]{{1,3}})?) ({'|'.join(UNITS)})$"
+
+
+def pack_size_savings(purchases: DataFrame) -> DataFrame:
+    """What a product costs per kilogram, litre or piece in each pack size a supplier sells.
+
+    ``purchases`` has vendor, name, quantity and unit price. Names that end with a size,
+    such as ``olive oil 12 oz``, count where the supplier sells the product in at least
+    two sizes. ``best_pack_cost`` is what the same amount costs in the cheapest pack.
+    """
+    unit = F.regexp_extract("name", _SIZED, 3)
+    number = F.regexp_extract("name", _SIZED, 2).cast("decimal(8,3)")
+    choose = lambda i, kind: F.coalesce(*[F.when(unit == u, F.lit(v[i]).cast(kind)) for u, v in UNITS.items()])
+    sized = purchases.where(F.col("name").rlike(_SIZED)).select(
+        "vendor",
+        F.regexp_extract("name", _SIZED, 1).alias("product"),
+        choose(0, "string").alias("measure"),
+        F.round(number * choose(1, "decimal(13,12)"), 6).cast("decimal(18,6)").alias("pack_size"),
+        "quantity",
+        "unit_price",
+    )
+    packs = sized.where("pack_size > 0").groupBy("vendor", "product", "measure", "pack_size").agg(
+        F.sum(F.col("quantity") * F.col("unit_price")).cast("double").alias("spend"),
+        F.sum(F.col("quantity") * F.col("pack_size")).cast("double").alias("amount"),
+    )
+    sizes = Window.partitionBy("vendor", "product", "measure")
+    return (
+        packs.withColumn("unit_cost", F.col("spend") / F.col("amount"))
+        .withColumn("best_pack_cost", F.col("amount") * F.min("unit_cost").over(sizes))
+        .withColumn("sizes", F.count(F.lit(1)).over(sizes))
+        .where("sizes > 1")
+        .drop("sizes")
+    )
+
+
 _WS = r"[\t\n\x0B\f\r \x{85}\p{Z}]"
 
 
@@ -347,3 +391,19 @@ SELECT vendor, CAST(year AS INTEGER) AS year, COALESCE(SUM(previous), 0) AS prev
        100 * SUM(quantity * previous / previous_quantity) / SUM(previous) FILTER (spend IS NOT NULL) AS volume_index
 FROM p WHERE year > (SELECT MIN(year) FROM y) AND year <= (SELECT MAX(year) FROM y) GROUP BY ALL
 """
+
+PACK_SIZE_SAVINGS_SQL = f"""
+WITH units(unit, measure, holds) AS (
+  VALUES {", ".join(f"('{u}', '{m}', CAST({h} AS DECIMAL(13,12)))" for u, (m, h) in UNITS.items())}),
+packs AS (
+  SELECT vendor, regexp_extract(name, '{_SIZED}', 1) AS product, measure,
+         CAST(round(CAST(regexp_extract(name, '{_SIZED}', 2) AS DECIMAL(8,3)) * holds, 6) AS DECIMAL(18,6)) AS pack_size,
+         quantity, unit_price
+  FROM ({_NAMED_PURCHASES}) JOIN units ON unit = regexp_extract(name, '{_SIZED}', 3)),
+costs AS (
+  SELECT vendor, product, measure, pack_size, CAST(SUM(quantity * unit_price) AS DOUBLE) AS spend,
+         CAST(SUM(quantity * pack_size) AS DOUBLE) AS amount, spend / amount AS unit_cost
+  FROM packs WHERE pack_size > 0 GROUP BY vendor, product, measure, pack_size)
+SELECT *, amount * MIN(unit_cost) OVER w AS best_pack_cost FROM costs
+WINDOW w AS (PARTITION BY vendor, product, measure) QUALIFY COUNT(*) OVER w > 1
+"""

@@ -3,13 +3,12 @@
 Every job reads new files with the declared schema and keeps its progress in
 a checkpoint folder, so a stopped job resumes exactly where it left off.
 
-Aggregating jobs keep per-file running totals in Spark's state store
-(``groupBy`` in update mode) and append each micro-batch's changed rows to an
-update log partitioned by batch id. A micro-batch that is replayed after a
-failure rewrites its own log partition with the same rows, so nothing is
-counted twice. The current result is the latest logged row per key, rolled
-up; there is no watermark because invoices may arrive a year and more after
-their date and must still update their day.
+Aggregating jobs sum up each micro-batch per file and write these partial sums to a log,
+in a folder named for the batch. Reading the current result adds the partial sums. So no
+job keeps state that grows with the files seen, and a batch costs only its own rows. A
+micro-batch that is replayed after a failure rewrites its own folder with the same rows,
+so nothing is counted twice. There is no watermark because invoices may arrive a year and
+more after their date and must still update their day.
 
 The correction merge needs no state store: the winner per line (latest
 ``fixed_at``, then largest ``fix_id``) is a maximum, which gives the same
@@ -86,19 +85,13 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return q
 
 
-def _log_batch(paths: StreamPaths, only_if=None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch if only_if is None else batch.where(only_if)
-        rows.write.mode("overwrite").parquet(f"{paths.updates}/batch_id={batch_id}")
-
-    return write
+def _log_partial_sums(source: DataFrame, keys: list, sums: list, paths: StreamPaths, available_now: bool) -> StreamingQuery:
+    """Write the ``sums`` of every micro-batch per ``keys`` to the update log."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.groupBy(*keys).agg(*sums).write.mode("overwrite").parquet(f"{paths.updates}/batch_id={batch_id}")
 
-def latest_updates(spark: SparkSession, paths: StreamPaths, keys: list[str]) -> DataFrame:
-    """The last logged row of every key across all micro-batches."""
-    log = spark.read.parquet(paths.updates)
-    cols = [c for c in log.columns if c not in keys and c != "batch_id"]
-    return log.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r")).select(*keys, "_r.*")
+    return _run(source.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write), available_now)
 
 
 # --- invoice ingest --------------------------------------------------------
@@ -134,72 +127,56 @@ def ingested_invoices(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 # --- running supplier spend -------------------------------------------------
 
 
-def _per_file_totals(source: DataFrame, extra_keys: list) -> DataFrame:
+def _track_spend(source: DataFrame, extra_keys: list, paths: StreamPaths, available_now: bool) -> StreamingQuery:
     rows = source.where(nonblank("vendor") & nonblank("date"))
-    return rows.groupBy(F.col("vendor"), *extra_keys, F.col("filename")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("total_amount").alias("amount"),
+    amount = F.sum("total_amount").alias("amount")
+    return _log_partial_sums(rows, ["vendor", *extra_keys, "filename"], [amount], paths, available_now)
+
+
+def _spend(spark: SparkSession, paths: StreamPaths, keys: list[str]) -> DataFrame:
+    """Distinct files and spend per ``keys`` over all micro-batches."""
+    files = spark.read.parquet(paths.updates).groupBy(*keys, "filename").agg(F.sum("amount").alias("amount"))
+    return files.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("invoice_count"), F.sum("amount").cast("decimal(28,4)").alias("total_spending")
     )
 
 
 def track_vendor_spend(source: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
-    """Keep per-(vendor, file) totals in state and log their changes."""
-    writer = (
-        _per_file_totals(source, []).writeStream.outputMode("update")
-        .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(_log_batch(paths))
-    )
-    return _run(writer, available_now)
+    """Log what arriving invoices add to each supplier's files."""
+    return _track_spend(source, [], paths, available_now)
 
 
 def vendor_spend(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Current invoice count (distinct files) and spend per supplier."""
-    files = latest_updates(spark, paths, ["vendor", "filename"])
-    return files.groupBy("vendor").agg(
-        F.count(F.lit(1)).alias("invoice_count"), F.sum("amount").alias("total_spending")
-    )
+    return _spend(spark, paths, ["vendor"])
 
 
 def track_daily_spend(source: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
-    """Keep per-(vendor, day, file) totals in state and log their changes."""
-    day = parse_invoice_date(F.col("date")).alias("date")
-    writer = (
-        _per_file_totals(source, [day]).writeStream.outputMode("update")
-        .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(_log_batch(paths))
-    )
-    return _run(writer, available_now)
+    """Log what arriving invoices add to each supplier's files of a day."""
+    day = parse_invoice_date(F.col("date")).alias("day")
+    return _track_spend(source, [day], paths, available_now)
 
 
 def daily_spend(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Current invoice count and spend per supplier and invoice day."""
-    files = latest_updates(spark, paths, ["vendor", "date", "filename"])
-    return files.groupBy("vendor", "date").agg(
-        F.count(F.lit(1)).alias("invoice_count"), F.sum("amount").alias("total_spending")
-    )
+    return _spend(spark, paths, ["vendor", "day"]).withColumnRenamed("day", "date")
 
 
 # --- duplicate files --------------------------------------------------------
 
 
 def track_duplicates(source: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
-    """Count rows per (vendor, file); log a group once it has two rows and
-    again whenever its count changes."""
-    counts = source.where(nonblank("vendor")).groupBy("vendor", "filename").agg(
-        F.count(F.lit(1)).alias("duplicate_count"), F.min("extracted_at").alias("first_seen")
-    )
-    writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(_log_batch(paths, F.col("duplicate_count") > 1))
-    )
-    return _run(writer, available_now)
+    """Log how often each supplier's files arrive, and when they were first extracted."""
+    seen = [F.count(F.lit(1)).alias("rows"), F.min("extracted_at").alias("first_seen")]
+    return _log_partial_sums(source.where(nonblank("vendor")), ["vendor", "filename"], seen, paths, available_now)
 
 
 def duplicates(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return latest_updates(spark, paths, ["vendor", "filename"]).select(
-        "vendor", "filename", "duplicate_count", "first_seen"
+    """Files that arrived more than once for the same supplier."""
+    files = spark.read.parquet(paths.updates).groupBy("vendor", "filename").agg(
+        F.sum("rows").alias("duplicate_count"), F.min("first_seen").alias("first_seen")
     )
+    return files.where("duplicate_count > 1")
 
 
 # --- description corrections ------------------------------------------------
@@ -207,13 +184,16 @@ def duplicates(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 def track_fixes(source: DataFrame, line_items: DataFrame, paths: StreamPaths,
                 available_now: bool = True) -> StreamingQuery:
-    """Log each batch's winning usable fix per line; quarantine the rest."""
+    """Log each batch's winning fix per line; quarantine those that cannot apply.
+
+    A fix of an unknown line may win here too; it finds no line to change.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         merges.quarantined_fixes(line_items, batch).write.mode("overwrite").parquet(
             f"{paths.quarantine}/batch_id={batch_id}"
         )
-        winners = merges.latest_fix_per_line(merges.usable_fixes(line_items, batch))
+        winners = merges.latest_fix_per_line(batch.where(nonblank("new_description")))
         winners.write.mode("overwrite").parquet(f"{paths.updates}/batch_id={batch_id}")
 
     writer = source.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write)

@@ -21,6 +21,7 @@ CASES = [
     ("double_billed_invoices", billing.DOUBLE_BILLED_INVOICES_SQL, ["filename"]),
     ("month_close_restatement", billing.MONTH_CLOSE_RESTATEMENT_SQL, ["vendor", "month"]),
     ("spend_change_drivers", purchases.SPEND_CHANGE_DRIVERS_SQL, ["vendor", "year"]),
+    ("pack_size_savings", purchases.PACK_SIZE_SAVINGS_SQL, ["vendor", "product", "measure", "pack_size"]),
     ("restored_invoice_totals", billing.RESTORED_INVOICE_TOTALS_SQL, ["filename"]),
     ("payment_holds", billing.PAYMENT_HOLDS_SQL, ["filename"]),
     ("vendor_price_index", market.VENDOR_PRICE_INDEX_SQL, ["vendor", "month"]),
@@ -310,3 +311,16 @@ def test_every_invoice_is_paid_or_held(spark, t, rows, tmp_path):
     assert {r.filename for r in every.where("held = 'true'").collect()} == set(held)
     assert all(r == sorted(set(r)) and r for r in held.values())
     assert {"double_billed", "no_lines", "overstated", "missing_amount"} <= {x for r in held.values() for x in r}
+
+
+def test_pack_sizes_are_compared_in_one_unit(spark):
+    lines = [
+        ("Acme", "olive oil 16 oz", D(2), D(3)), ("Acme", "olive oil 1 lb", D(1), D(6)), ("Acme", "olive oil 10 kg", D(1), D(20)),
+        ("Acme", "olive oil 500 ml", D(1), D(9)), ("Acme", "napkins 100 ct", D(1), D(1)), ("Acme", "milk 4/1 gal", D(1), D(1)),
+        ("Acme", "12 oz", D(1), D(1)), ("Acme", "salt 0 lb", D(1), D(1)), ("Bolt", "olive oil 1 kg", D(1), D(5)),
+    ]
+    frame = spark.createDataFrame(lines, "vendor string, name string, quantity decimal(18,4), unit_price decimal(18,4)")
+    pound, ten = purchases.pack_size_savings(frame).orderBy("pack_size").collect()
+    assert (pound.product, pound.measure, pound.pack_size, ten.pack_size) == ("olive oil", "weight", D("0.453592"), 10)
+    assert (pound.spend, pound.amount) == (12, pytest.approx(3 * 0.453592))
+    assert pound.best_pack_cost == pytest.approx(3 * 0.453592 * 2) and ten.best_pack_cost == ten.spend == 20
