@@ -16,8 +16,10 @@ share of the shingle domain, with ``k`` raised by five standard deviations
 Documents with equal sets count as one set throughout, so a group of copies of
 any size costs one entry for each task. Within a signature's bucket, sets are
 ordered by the content of the next parts, which puts similar sets side by side;
-each is compared with its neighbour and with the set of the smallest key. That joins
-most groups. Buckets of three or more sets that still hold several components are
+a set's partners there are its neighbour and the set of the smallest key. Sets are
+linked in rounds, each with the partners it shares most signatures with first, and
+later rounds skip partners of the same component, so that a large group of near-copies
+costs a few comparisons for each member. Buckets of three or more sets that still hold several components are
 crowds around a common passage; their sets are matched across components by their
 rarest shingles, one of which any two similar sets share, so no link between
 components is lost however full a bucket is. Every candidate pair is checked on the
@@ -52,6 +54,8 @@ _BAND_FEATURES = 256
 _BAND_GROWTH = 1.25
 _SKETCH = 64
 _BROADCAST_KEYS = 1_000_000  # eight bytes each
+# Partners of a set, the likeliest first, that are compared by the end of each round.
+_ROUNDS = (3, 12, 36)
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +168,8 @@ def shared_signatures(sets: DataFrame, percent: int = THRESHOLD_PERCENT) -> Data
     """Sets that share a signature with another set, one row for each such signature.
 
     ``partners`` holds the smallest key of the signature's bucket and the set before
-    this one in the order of the next parts.
+    this one in the order of the next parts; ``alone`` tells that the bucket holds
+    no third row.
     """
     signed = sets.where(F.size("shingles") > 0).select("set_key", "shingles").mapInArrow(
         _signatures(percent), "signature long, next_parts int, set_key long"
@@ -176,6 +181,7 @@ def shared_signatures(sets: DataFrame, percent: int = THRESHOLD_PERCENT) -> Data
         "set_key",
         F.array(F.min("set_key").over(bucket), F.lag("set_key").over(bucket.orderBy("next_parts", "set_key"))).alias("partners"),
         F.max("set_key").over(bucket).alias("largest"),
+        (F.count("*").over(bucket) == 2).alias("alone"),
     ).where(F.col("partners")[0] != F.col("largest")).drop("largest")
 
 
@@ -183,10 +189,39 @@ def _pair(one: str, other: str) -> list[Column]:
     return [F.least(one, other).alias("u"), F.greatest(one, other).alias("v")]
 
 
-def bucket_pairs(shared: DataFrame) -> DataFrame:
-    """Each set with its partners in every bucket as ``(u, v)``, each pair once."""
-    partners = shared.select("set_key", F.explode("partners").alias("other"))
-    return partners.where("other != set_key").select(*_pair("set_key", "other")).distinct()
+def ranked_partners(shared: DataFrame) -> DataFrame:
+    """The partners of each set as ``set_key``, ``other``, ``place`` and ``alone``.
+
+    Places count from one, by the number of shared signatures. Two sets that had a
+    bucket for themselves are ``alone``: no other step compares them.
+    """
+    partners = (
+        shared.select("set_key", "alone", F.explode("partners").alias("other"))
+        .where("other != set_key")
+        .groupBy("set_key", "other")
+        .agg(F.count("*").alias("n"), F.max("alone").alias("alone"))
+    )
+    place = F.row_number().over(Window.partitionBy("set_key").orderBy(F.desc("n"), "other"))
+    return partners.select("set_key", "other", place.alias("place"), "alone")
+
+
+def components_in_rounds(partners: DataFrame, sets: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """``set_key`` and ``component`` of the sets that link with one of their ranked partners."""
+    pairs = partners.where(F.col("alone") | (F.col("place") <= _ROUNDS[0]))
+    links = verified_links(pairs.select(*_pair("set_key", "other")).distinct(), sets, sketches, percent)
+    for last, following in zip(_ROUNDS, [*_ROUNDS[1:], None]):
+        found = staged(connected_components(links).select(F.col("vertex").alias("set_key"), "component"), "components")
+        if following is None:
+            return found
+        apart = (
+            partners.where(~F.col("alone") & F.col("place").between(last + 1, following))
+            .join(found, "set_key", "left")
+            .join(found.select(F.col("set_key").alias("other"), F.col("component").alias("component_o")), "other", "left")
+            .where(F.coalesce("component", "set_key") != F.coalesce("component_o", "other"))
+        )
+        links = found.select(F.col("set_key").alias("u"), F.col("component").alias("v")).unionByName(
+            verified_links(apart.select(*_pair("set_key", "other")).distinct(), sets, sketches, percent)
+        )
 
 
 def crowded_sets(shared: DataFrame, components: DataFrame) -> DataFrame:
@@ -312,8 +347,7 @@ def near_duplicate_components(documents: DataFrame, percent: int = THRESHOLD_PER
     )
     sketches = _sketches(sets)
     shared = staged(shared_signatures(sets, percent), "shared-signatures")
-    found = connected_components(verified_links(bucket_pairs(shared), sets, sketches, percent))
-    found = found.select(F.col("vertex").alias("set_key"), "component")
+    found = components_in_rounds(staged(ranked_partners(shared), "partners"), sets, sketches, percent)
     crowd = crowded_sets(shared, found).join(sketches.select("set_key", "n"), "set_key")
     crowd = staged(crowd, "crowded-sets")
     across = verified_links(pairs_across_components(sets, crowd, percent), sets, sketches, percent)
