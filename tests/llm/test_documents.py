@@ -92,6 +92,30 @@ def test_links_are_found_in_crowds_around_a_passage(spark):
     assert got == want
 
 
+def test_large_groups_of_near_copies_link_in_rounds(spark):
+    # Made-up words: copies of one text with words changed at random, many of them just
+    # under or over the threshold, beside small families that share half of that text.
+    rng = random.Random(4)
+    base = [f"b{i}" for i in range(120)]
+
+    def changed(words, n):
+        own = list(words)
+        for at in rng.sample(range(len(own)), n):
+            own[at] = f"c{rng.randrange(10**6)}"
+        return " ".join(own)
+
+    texts = [changed(base, rng.randint(0, 4)) for _ in range(140)]
+    for family in range(30):
+        words = base[:60] + [f"f{family}-{i}" for i in range(60)]
+        texts += [changed(words, rng.randint(0, 2)) for _ in range(3)]
+    rng.shuffle(texts)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity_join.near_duplicate_components(frame).collect()}
+    want = _components(texts)
+    assert 30 < len({label for _, label in want.values()}) < len(texts)
+    assert got == want
+
+
 def test_shards_are_even_and_keep_copies_together(documents, texts, nothing):
     rows = sharding.assign_shards(documents, 4).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
