@@ -10,7 +10,9 @@ language at each word. The text's language is the one with the largest sum, and
 
 The field learns from sequences put together from pieces of documents in different
 languages. Training takes about ``DOCUMENTS_PER_LANGUAGE`` whole documents of each
-language, chosen by hash. Prediction covers every document in one pass without a
+language, chosen by hash. Only the ``MAX_LANGUAGES`` most frequent languages are
+learned, since the cost of training grows with their number; texts in any other
+language get one of those. Prediction covers every document in one pass without a
 shuffle; long texts are cut into runs of words whose transfer matrices are chained,
 which gives the same result as one long pass.
 

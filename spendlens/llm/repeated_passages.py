@@ -19,7 +19,8 @@ than ``_CROWD`` different surroundings does not enter a sort: the hashes of its
 windows are counted by a plain aggregation instead.
 
 Null texts count as empty. Repeated rows count as repeated texts. Texts shorter than
-``LENGTH`` bytes stay whole.
+``LENGTH`` bytes stay whole. Places within a text are kept in ``_PLACE_BITS`` bits, so
+repeated passages beyond the first 64 MiB of a single text can be missed.
 """
 
 from __future__ import annotations
