@@ -257,6 +257,16 @@ def test_repeated_passages_match_all_windows(documents, texts, nothing, monkeypa
     assert repeated_passages.without_repeated_passages(nothing).count() == 0
 
 
+def test_lists_of_repeated_passages_are_not_forced_into_every_task(spark, documents):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = repeated_passages.without_repeated_passages(documents)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Broadcast" not in plan
+
+
 def test_packing_fills_sequences(documents, texts, nothing):
     rows = packing.pack_documents(documents, sequence_tokens=256).collect()
     by_sequence = {}
