@@ -139,9 +139,10 @@ def supplier_consolidation(purchases: DataFrame, sellers_per_part: int = SELLERS
     Suppliers meet through the products both sell. The sellers of a widely sold product
     are dealt into parts of about ``sellers_per_part``, so that no task compares all of
     them. The number of pairs depends on suppliers and products, not on purchases.
+    What each supplier sold is written once, so the purchases are read once.
     """
     named = purchases.where(~F.col("product").isin("Unknown Product", "Product"))
-    sold = supplier_products(named, F.lower("product"))
+    sold = staged(supplier_products(named, F.lower("product")), "supplier-products")
     parts = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("product")) / sellers_per_part).cast("int")
     sold = sold.withColumn("parts", parts)
     own = sold.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
