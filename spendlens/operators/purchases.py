@@ -227,11 +227,13 @@ def spend_change_drivers(purchases: DataFrame) -> DataFrame:
     ``purchases`` has vendor, invoice date, name, quantity and unit price. Names sold in
     both years are compared at last year's average prices. Each year's sums count once as
     the year itself and once as the year before the next, so no year is joined to another.
+    The sums are written once, since the first and last year are found in them too.
     """
     amount = F.col("quantity").cast("decimal(19,4)") * F.col("unit_price")
     yearly = purchases.groupBy("vendor", "name", F.year("invoice_date").alias("year")).agg(
         F.sum(amount).cast("double").alias("spend"), F.sum("quantity").cast("double").alias("quantity")
     )
+    yearly = staged(yearly, "yearly-purchases")
     years = F.broadcast(yearly.agg(F.min("year").alias("first"), F.max("year").alias("last")))
     sides = yearly.select("vendor", "name", F.explode(F.array("year", F.col("year") + 1)).alias("in_year"), "year", "spend", "quantity")
     now, before = F.col("year") == F.col("in_year"), F.col("year") < F.col("in_year")
