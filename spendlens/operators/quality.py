@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.expr import nonblank, parse_invoice_date, top_k, vendor_filter
 from spendlens.functions.names import is_metadata_only, repair_name, with_clean_name
+from spendlens.session import staged
 from spendlens.sources.tables import SpendTables
 
 Vendors = Sequence[str] | None
@@ -157,12 +158,17 @@ def validate_invoices(t: SpendTables) -> DataFrame:
 
 
 def line_issues(t: SpendTables) -> DataFrame:
-    """Every line with its sorted issue codes (empty when valid)."""
-    files = t.invoices.select("filename").distinct().withColumn("_known", F.lit(True))
-    li = t.line_items.join(files, "filename", "left")
+    """Every line with its sorted issue codes (empty when valid).
+
+    File names alone are compared with the invoices. The names without one are written
+    first, so that whole lines move between tasks only if such names are many.
+    """
+    files = t.line_items.select("filename").distinct().join(t.invoices.select("filename"), "filename", "left_anti")
+    orphans = staged(files, "files-without-invoice").withColumn("_orphan", F.lit(True))
+    li = t.line_items.join(orphans, "filename", "left")
     q, p, tp = F.col("quantity"), F.col("unit_price"), F.col("total_price")
     issues = _issues(
-        ("orphan", F.col("_known").isNull()),
+        ("orphan", F.col("_orphan") | F.col("filename").isNull()),
         ("blank_description", ~nonblank("description")),
         ("missing_price", p.isNull()),
         ("nonpositive_price", p <= 0),

@@ -2,7 +2,8 @@
 
 import pytest
 
-from spendlens import jobs
+from spendlens import jobs, load_tables
+from spendlens.operators import quality
 
 
 def plan(df) -> str:
@@ -46,3 +47,12 @@ def test_market_price_is_aggregated_not_windowed_over_lines(spark, sf001):
 def test_results_come_from_written_sums(spark, sf001, name):
     """The lines are joined and summed up once, so the result reads no table with file names."""
     assert "filename:string" not in plan(getattr(jobs, name)(spark, sf001))
+
+
+def test_whole_lines_stay_in_place_when_few_lack_an_invoice(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")  # less than the invoices take
+    try:
+        assert "Exchange hashpartitioning" not in plan(quality.line_issues(load_tables(spark, sf001)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
