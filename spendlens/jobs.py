@@ -273,7 +273,8 @@ def cross_vendor_variability(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_premium(spark: SparkSession, root: str) -> DataFrame:
-    return market.price_premium(_t(spark, root))
+    t, prices = _prices(spark, root)
+    return market.price_premium(t, prices=prices)
 
 
 def switching_recommendations(spark: SparkSession, root: str) -> DataFrame:

@@ -43,7 +43,7 @@ def test_market_price_is_aggregated_not_windowed_over_lines(spark, sf001):
     assert "Window" not in p
 
 
-@pytest.mark.parametrize("name", ["supplier_consolidation", "spend_change_drivers"])
+@pytest.mark.parametrize("name", ["supplier_consolidation", "spend_change_drivers", "price_premium"])
 def test_results_come_from_written_sums(spark, sf001, name):
     """The lines are joined and summed up once, so the result reads no table with file names."""
     assert "filename:string" not in plan(getattr(jobs, name)(spark, sf001))
