@@ -20,6 +20,9 @@ from spendlens.sources.tables import SpendTables
 
 USABLE = "usable"
 SELLERS_PER_PART = 500
+MAX_FILTER_BITS = 1 << 26
+
+_BITS_PER_CORRECTION = 16
 
 
 def tidied(c: Column | str) -> Column:
@@ -45,6 +48,38 @@ def _respelled(rows: DataFrame, names: DataFrame, column: str) -> DataFrame:
     return joined.withColumn(column, F.col("_spelling")).drop("_key", "_spelling")
 
 
+def corrected_lines(lines: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Every line once, with the latest usable correction as its ``description``.
+
+    Few lines have a correction. A filter with a mark for each corrected ``line_id`` tells
+    most of the others apart, so that only the rest moves to meet the corrections. The
+    filter grows with the corrections up to ``MAX_FILTER_BITS``; beyond that more lines
+    move, which changes no result.
+    """
+    bits = min(MAX_FILTER_BITS, 1 << (_BITS_PER_CORRECTION * corrections.count() + 64).bit_length())
+    place = F.pmod(F.xxhash64("line_id"), F.lit(bits))
+    word, bit = F.shiftright(place, 6), F.pmod(place, F.lit(64)).cast("int")
+    marked = (
+        corrections.select(word.alias("id"), bit.alias("bit"))
+        .groupBy("id")
+        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("marks"))
+    )
+    words = lines.sparkSession.range(bits // 64).join(marked, "id", "left")
+    in_order = F.sort_array(F.collect_list(F.struct("id", F.coalesce("marks", F.lit(0)).alias("marks"))))
+    marks = F.broadcast(words.agg(in_order["marks"].alias("_marks")))
+    suspected = F.coalesce(F.getbit(F.get("_marks", word.cast("int")), bit) == 1, F.lit(False))
+    fixes = latest_fix_per_line(corrections.where(nonblank("new_description"))).select("line_id", "new_description")
+    tested = lines.crossJoin(marks)
+    corrected = (
+        tested.where(suspected)
+        .drop("_marks")
+        .join(fixes, "line_id", "left")
+        .withColumn("description", F.coalesce("new_description", "description"))
+        .drop("new_description")
+    )
+    return tested.where(~suspected).drop("_marks").unionByName(corrected)
+
+
 def settled_lines(t: SpendTables) -> DataFrame:
     """Every line once, as curated, with its corrected ``description`` and a ``status``.
 
@@ -55,12 +90,7 @@ def settled_lines(t: SpendTables) -> DataFrame:
     headers = _respelled(current, usual_spellings(current, "vendor"), "vendor").select(
         "filename", "vendor", parse_invoice_date("date").alias("invoice_date"), F.lit(True).alias("_known")
     )
-    fixes = latest_fix_per_line(t.description_fixes.where(nonblank("new_description")))
-    lines = (
-        t.line_items.join(fixes.select("line_id", "new_description"), "line_id", "left")
-        .withColumn("description", F.coalesce("new_description", "description"))
-        .join(headers, "filename", "left")
-    )
+    lines = corrected_lines(t.line_items, t.description_fixes).join(headers, "filename", "left")
     categories = usual_spellings(t.line_items, "category").where("key <> 'general'")
     status = (
         F.when(F.col("_known").isNull(), "no_invoice")

@@ -324,3 +324,17 @@ def test_pack_sizes_are_compared_in_one_unit(spark):
     assert (pound.product, pound.measure, pound.pack_size, ten.pack_size) == ("olive oil", "weight", D("0.453592"), 10)
     assert (pound.spend, pound.amount) == (12, pytest.approx(3 * 0.453592))
     assert pound.best_pack_cost == pytest.approx(3 * 0.453592 * 2) and ten.best_pack_cost == ten.spend == 20
+
+
+def test_lines_without_a_correction_stay_where_they_are(spark):
+    ids = spark.range(0, 2000, 1, 4).select(F.when(F.col("id") != 7, F.col("id")).alias("line_id"))
+    lines = ids.withColumn("description", F.lit("Tea")).withColumn("place", F.spark_partition_id())
+    # Corrections made up for the test: a later one for the same line, one without text, one without a line.
+    texts = [(3, "Rye"), (3, "Oats"), (4, ""), (9999, "Salt")]
+    at = dt.datetime(2024, 1, 1)
+    fixes = spark.createDataFrame([(i, *f, "reviewer_001", at) for i, f in enumerate(texts)], S.DESCRIPTION_FIXES)
+    found = purchases.corrected_lines(lines, fixes)
+    rows = found.withColumn("now", F.spark_partition_id()).collect()
+    assert Counter(r.line_id for r in rows) == Counter([None, *range(7), *range(8, 2000)])
+    assert {r.line_id: r.description for r in rows if r.description != "Tea"} == {3: "Oats"}
+    assert sum(r.place == r.now for r in rows) > 1500
