@@ -23,7 +23,7 @@ costs a few comparisons for each member. Buckets of three or more sets that stil
 crowds around a common passage; their sets are matched across components by their
 rarest shingles, one of which any two similar sets share, so no link between
 components is lost however full a bucket is. Every candidate pair is checked on the
-whole sets.
+whole sets, unless short sketches already show that the sets differ too much.
 
 Null and empty texts have no shingles and link with nothing. Repeated rows and
 further columns change nothing; a null ``doc_id`` keeps its row.
@@ -53,13 +53,25 @@ _WORD_FACTORS = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint6
 _BAND_FEATURES = 256
 _BAND_GROWTH = 1.25
 _SKETCH = 64
+# Sets up to half as large as the parity sketch has bits need no other one.
+_PARITY_WORDS = 16
+_PARITY_SET = 32 * _PARITY_WORDS
 _BROADCAST_KEYS = 1_000_000  # eight bytes each
 # Partners of a set, the likeliest first, that are compared by the end of each round.
 _ROUNDS = (3, 12, 36)
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """For each bit of a sketch, whether an odd number of shingles falls on it.
+
+    The sketches of two sets differ in at most as many bits as the sets do in shingles.
+    """
+    counts = np.bincount(shingles % np.uint32(64 * _PARITY_WORDS), minlength=64 * _PARITY_WORDS)
+    return np.packbits(counts.astype(np.uint8) & 1).view(np.int64)
+
+
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set size, set hash and shingles of each text; shingles once for each set and task."""
+    """Set size and hash of each text, with shingles and their parity once for each set and task."""
     seen: set[int] = set()
     for batch in batches:
         for block in blocks(batch.column("text")):
@@ -70,7 +82,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for i, factor in enumerate(_WORD_FACTORS):
                 runs += words[i : n + i] * factor
             runs = mix(runs)
-            sizes, keys, shingles = [], [], []
+            sizes, keys, shingles, parities = [], [], [], []
             for a, b in zip(first[:-1], first[1:]):
                 if 0 < b - a < SHINGLE_WORDS:
                     own = mix((words[a:b] * _WORD_FACTORS[: b - a]).sum(keepdims=True) + np.uint64(b - a))
@@ -81,6 +93,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 keys.append(key)
                 new = key is not None and key not in seen
                 shingles.append(np.unique(own.astype(np.uint32).view(np.int32)) if new else None)
+                parities.append(_parity(shingles[-1].view(np.uint32)) if new else None)
                 if new:
                     seen.add(key)
             ends_of = np.cumsum([0] + [0 if s is None else len(s) for s in shingles]).astype(np.int32)
@@ -91,8 +104,9 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     pa.array(sizes, pa.int64()),
                     pa.array(keys, pa.int64()),
                     pa.ListArray.from_arrays(pa.array(ends_of), pa.array(flat, pa.int32())),
+                    pa.array(parities, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "set_key", "shingles"],
+                ["doc_id", "n_shingles", "set_key", "shingles", "parity"],
             )
 
 
@@ -294,17 +308,18 @@ def _similar(shared, size_u, size_v, percent: int):
 
 
 def _sketches(sets: DataFrame) -> DataFrame:
-    """Size and lowest shingle hashes of each set."""
-    low = F.slice("shingles", 1, _SKETCH).alias("low")
-    rows = sets.where(F.size("shingles") > 0).select("set_key", F.size("shingles").alias("n"), low)
+    """Size and parity of each set, and the lowest shingle hashes of large ones."""
+    low = F.when(F.size("shingles") > _PARITY_SET, F.slice("shingles", 1, _SKETCH)).alias("low")
+    rows = sets.where(F.size("shingles") > 0).select("set_key", F.size("shingles").alias("n"), "parity", low)
     return staged(rows.dropDuplicates(["set_key"]), "sketches")
 
 
 def verified_links(pairs: DataFrame, sets: DataFrame, sketches: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """The pairs whose whole sets reach the threshold.
 
-    Hopeless pairs go first, by set size and by the 64 lowest shingle hashes,
-    whose overlap lies within five standard deviations of the similarity.
+    Hopeless pairs go first: by set size, by the bits in which their parities differ, which
+    never exceed the shingles in which the sets do, and for two large sets by the 64 lowest
+    shingle hashes, whose overlap lies within five standard deviations of the similarity.
     """
     full = sets.where(F.size("shingles") > 0).select("set_key", "shingles")
 
@@ -320,10 +335,12 @@ def verified_links(pairs: DataFrame, sets: DataFrame, sketches: DataFrame, perce
     common = F.size(F.array_intersect(F.array_intersect("low_u", "low_v"), lowest))
     share = percent / 100
     slack = 5 * (share * (1 - share) / _SKETCH) ** 0.5
+    differing = sum(F.bit_count(F.col("parity_u")[i].bitwiseXOR(F.col("parity_v")[i])) for i in range(_PARITY_WORDS))
     near = staged(
         beside(pairs, sketches)
         .where(F.least("n_u", "n_v") * 100 >= F.greatest("n_u", "n_v") * percent)
-        .where(common >= F.size(lowest) * (share - slack))
+        .where(differing * (100 + percent) <= (F.col("n_u") + F.col("n_v")) * (100 - percent))
+        .where(F.col("low_u").isNull() | F.col("low_v").isNull() | (common >= F.size(lowest) * (share - slack)))
         .select("u", "v"),
         "near-pairs",
     )
@@ -341,7 +358,7 @@ def near_duplicate_components(documents: DataFrame, percent: int = THRESHOLD_PER
     """Each document with its number of shingles and the smallest ``doc_id`` of its component."""
     sets = staged(
         documents.select("doc_id", F.col("text").cast("string")).mapInArrow(
-            _shingle_sets, _schema(documents, "n_shingles long, set_key long, shingles array<int>")
+            _shingle_sets, _schema(documents, "n_shingles long, set_key long, shingles array<int>, parity array<long>")
         ),
         "shingle-sets",
     )

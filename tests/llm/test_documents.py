@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from spendlens import session
 from spendlens.llm import (
     decontamination,
     fingerprints,
@@ -116,6 +117,33 @@ def test_large_groups_of_near_copies_link_in_rounds(spark):
     assert got == want
 
 
+def test_sets_just_below_the_threshold_are_told_apart_without_their_shingles(spark, monkeypatch):
+    # Made-up words: 100 copies of one text that differ too much to link, and a long text with its copy.
+    rng = random.Random(4)
+    texts = []
+    for copy in range(100):
+        words = [f"b{i}" for i in range(150)]
+        for at in rng.sample(range(10, 140), 3):
+            words[at] = f"c{copy}-{at}"
+        texts.append(" ".join(words))
+    long = [f"d{i}" for i in range(900)]
+    texts += [" ".join(long), " ".join([*long[:450], "changed", *long[451:]])]
+    compared = []
+
+    def staged(df, name):
+        out = session.staged(df, name)
+        if name == "near-pairs":
+            compared.append(out.count())
+        return out
+
+    monkeypatch.setattr(similarity_join, "staged", staged)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity_join.near_duplicate_components(frame).collect()}
+    assert got == _components(texts)
+    assert got[101][1] == 100
+    assert sum(compared) < len(texts)
+
+
 def test_shards_are_even_and_keep_copies_together(documents, texts, nothing):
     rows = sharding.assign_shards(documents, 4).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
