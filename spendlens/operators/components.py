@@ -21,6 +21,8 @@ from spendlens.functions.names import normalize_name, with_clean_name
 from spendlens.session import staged
 from spendlens.sources.tables import SpendTables
 
+CROWD = 100_000
+
 
 def _undirected(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
@@ -75,6 +77,17 @@ def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
     )
 
 
+def with_group(rows: DataFrame, groups: DataFrame, key: str, size: str, crowd: int = CROWD) -> DataFrame:
+    """``rows`` with the columns of their group, of which ``groups`` has one row per ``key``.
+
+    A join by key gathers all rows of a group in one task. Groups of more than ``crowd``
+    rows, by their column ``size``, are so few that they go to the rows instead.
+    """
+    crowded = F.broadcast(groups.where(F.col(size) > crowd))
+    others = rows.join(crowded.select(key), key, "left_anti").join(groups.where(F.col(size) <= crowd), key)
+    return rows.join(crowded, key).unionByName(others)
+
+
 def product_name_components(t: SpendTables) -> DataFrame:
     """Each raw description with its component (smallest member) and size.
 
@@ -111,12 +124,17 @@ def product_name_components(t: SpendTables) -> DataFrame:
     targets = fixed.select(F.col("v").alias("text")).distinct()
     by_text = nodes.join(targets, "text", "left_semi").select(F.col("hub").alias("u"), F.col("text").alias("v"))
     comp = connected_components(fixed.unionByName(by_text).distinct())
-    hubs = nodes.join(comp.withColumnRenamed("vertex", "hub"), "hub", "left").withColumn(
-        "component", F.coalesce(F.col("component"), F.col("hub"))
+    counted = nodes.groupBy("hub").agg(F.min("description").alias("name"), F.count(F.lit(1)).alias("descriptions"))
+    hubs = staged(
+        counted.join(comp.withColumnRenamed("vertex", "hub"), "hub", "left").withColumn(
+            "component", F.coalesce(F.col("component"), F.col("hub"))
+        ),
+        "hubs",
     )
     named = hubs.groupBy("component").agg(
-        F.min("description").alias("name"), F.count(F.lit(1)).alias("component_size")
+        F.min("name").alias("name"), F.sum("descriptions").alias("component_size"), F.count(F.lit(1)).alias("hubs")
     )
-    return hubs.join(named, "component").select(
+    found = with_group(hubs.drop("name"), staged(named, "components"), "component", "hubs").drop("component")
+    return with_group(nodes.select("description", "hub"), staged(found, "named-hubs"), "hub", "descriptions").select(
         "description", F.col("name").alias("component"), "component_size"
     )

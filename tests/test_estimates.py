@@ -78,6 +78,20 @@ def test_connected_components_small_graph(spark):
     assert got == {"a": "a", "b": "a", "c": "a", "g": "a", "x": "a", "d": "d", "e": "d"}
 
 
+def test_a_crowded_group_is_not_gathered_in_one_task(spark):
+    rows = spark.range(0, 4000, 1, 4).select("id", F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(-1).alias("key"))
+    groups = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        found = components.with_group(rows, groups, "key", "n", crowd=100)
+        got = found.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert {(r.id, r.n, r.first) for r in got} == {(i, 1, i) if i % 10 == 0 else (i, 3600, 1) for i in range(4000)}
+    assert len(got) == 4000 and len({r.task for r in got if r.key == -1}) == 4
+
+
 def _norm(s):
     return " ".join(s.split()).lower()
 
