@@ -25,12 +25,17 @@ def _price_text(price: Column) -> Column:
     return F.round(price, 2).cast("decimal(18,2)").cast("string")
 
 
-def sold_prices(t: SpendTables) -> DataFrame:
+def sold_prices(t: SpendTables, sums: DataFrame | None = None) -> DataFrame:
     """Purchases and spend per product, category, supplier and price paid.
 
     All comparisons between suppliers can be made from this table. A job that makes
-    several of them writes it once and passes it to each as ``prices``.
+    several of them writes it once and passes it to each as ``prices``. It comes from
+    ``sums``, the rows of ``pricing.price_sums``, if given.
     """
+    if sums is not None:
+        return sums.where(nonblank("description") & (F.col("unit_price") > 0)).select(
+            "description", "category", "vendor", "unit_price", "purchase_count", "total_spent"
+        )
     return priced_lines(t).groupBy("description", "category", "vendor", "unit_price").agg(
         F.count(F.lit(1)).alias("purchase_count"), F.sum("total_price").alias("total_spent")
     )

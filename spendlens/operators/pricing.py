@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.expr import ellipsize, mean_of, nonblank, ratio, round_half_even, top_k, vendor_filter
+from spendlens.functions.expr import ellipsize, mean_of, money, nonblank, ratio, round_half_even, top_k, vendor_filter
 from spendlens.functions.names import clean_product_name
 from spendlens.operators.quality import CLEAN_PRODUCT_NAMES_SQL
 from spendlens.sources.tables import SpendTables
@@ -32,32 +32,69 @@ def _product_order() -> list[Column]:
     ]
 
 
-def product_stats(t: SpendTables, vendors: Vendors = None, limit: int | None = 30) -> DataFrame:
-    """Repeat products per supplier with price statistics, top ``limit`` by spend."""
-    lines = vendor_filter(t.lines, vendors).where(nonblank("description"))
-    g = (
-        lines.groupBy("vendor", "description", "category")
-        .agg(
+def price_sums(t: SpendTables, vendors: Vendors = None) -> DataFrame:
+    """Each supplier's lines summed up by description, category and price, blank ones included.
+
+    Joining lines to their invoices moves every line. A job that makes several analyses
+    of prices writes this table once and takes them all from it.
+    """
+    return vendor_filter(t.lines, vendors).groupBy("vendor", "description", "category", "unit_price").agg(
+        F.count(F.lit(1)).alias("purchase_count"),
+        F.sum("total_price").alias("total_spent"),
+        F.count("total_price").alias("value_count"),
+        F.sum("quantity").alias("quantity"),
+        F.count("quantity").alias("quantity_count"),
+    )
+
+
+def product_sums(t: SpendTables, vendors: Vendors = None, prices: DataFrame | None = None) -> DataFrame:
+    """Each supplier's lines summed up by description and category, blank ones included.
+
+    They come from ``prices``, the rows of ``price_sums``, if given.
+    """
+    keys = ["vendor", "description", "category"]
+    spread = [F.min("unit_price").alias("min_price"), F.max("unit_price").alias("max_price")]
+    if prices is None:
+        return vendor_filter(t.lines, vendors).groupBy(*keys).agg(
             F.count(F.lit(1)).alias("purchase_count"),
             mean_of("unit_price").alias("avg_price"),
-            F.min("unit_price").alias("min_price"),
-            F.max("unit_price").alias("max_price"),
+            *spread,
             F.sum("total_price").alias("total_value"),
+            F.count("total_price").alias("value_count"),
             mean_of("quantity").alias("avg_quantity"),
             F.sum("quantity").alias("total_quantity"),
         )
-        .where(F.col("purchase_count") > 1)
+    n = F.col("purchase_count")
+    priced = F.sum(F.when(F.col("unit_price").isNotNull(), n))
+    return prices.groupBy(*keys).agg(
+        F.sum(n).alias("purchase_count"),
+        ratio(F.sum(F.col("unit_price") * n), priced).alias("avg_price"),
+        *spread,
+        money(F.sum("total_spent"), 28).alias("total_value"),
+        F.sum("value_count").alias("value_count"),
+        ratio(F.sum("quantity"), F.sum("quantity_count")).alias("avg_quantity"),
+        money(F.sum("quantity"), 28).alias("total_quantity"),
     )
-    return top_k(g, ["vendor"], _product_order(), limit, keep_rank=False)
+
+
+def product_stats(
+    t: SpendTables, vendors: Vendors = None, limit: int | None = 30, sums: DataFrame | None = None
+) -> DataFrame:
+    """Repeat products per supplier with price statistics, top ``limit`` by spend."""
+    g = sums if sums is not None else product_sums(t, vendors)
+    repeated = g.where(nonblank("description") & (F.col("purchase_count") > 1)).drop("value_count")
+    return top_k(repeated, ["vendor"], _product_order(), limit, keep_rank=False)
 
 
 def risk_level(v: Column) -> Column:
     return F.when(v > 50, "HIGH").when(v > 25, "MEDIUM").otherwise("LOW")
 
 
-def product_pricing(t: SpendTables, vendors: Vendors = None, limit: int | None = 30) -> DataFrame:
+def product_pricing(
+    t: SpendTables, vendors: Vendors = None, limit: int | None = 30, sums: DataFrame | None = None
+) -> DataFrame:
     """Each supplier's top repeat products with variability, savings and risk."""
-    s = product_stats(t, vendors, limit)
+    s = product_stats(t, vendors, limit, sums)
     spread = (F.col("max_price") - F.col("min_price")).cast("double")
     v = round_half_even(F.try_divide(spread, F.col("avg_price")) * 100, 1)
     return (

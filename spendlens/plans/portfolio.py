@@ -64,7 +64,8 @@ def portfolio_analysis(t: SpendTables, out_dir: str) -> PortfolioRun:
     save("savings_scenarios", portfolio.savings_scenarios(t, kpis))
     save("strategic_insights", portfolio.strategic_insights(t, summary, kpis))
 
-    priced = save("product_pricing", pricing.product_pricing(t))
+    sums = staged(pricing.price_sums(t), "price-sums")
+    priced = save("product_pricing", pricing.product_pricing(t, sums=pricing.product_sums(t, prices=sums)))
     items = save("variable_items", pricing.variable_items(t, priced))
     save("variability_summary", pricing.variability_summary(t, items))
     save("variability_by_vendor", pricing.variability_by_vendor(t, items))
@@ -72,7 +73,7 @@ def portfolio_analysis(t: SpendTables, out_dir: str) -> PortfolioRun:
     save("actionable_summary", pricing.actionable_summary(t, actions))
     save("quick_actions", pricing.quick_actions(t, actions))
 
-    prices = save("sold_prices", market.sold_prices(t))
+    prices = save("sold_prices", market.sold_prices(t, sums))
     variability = save("cross_vendor_variability", market.cross_vendor_variability(t, prices=prices))
     recs = save("switching_recommendations", market.switching_recommendations(t, prices=prices))
     save("portfolio_alerts", market.portfolio_alerts(t, variability, recs))

@@ -84,6 +84,14 @@ def test_a_supplier_run_keeps_to_the_chosen(spark, data_dir, tables, tmp_path):
         assert _same(want.where(want.vendor.isin(chosen)), spark.read.parquet(folder)), folder
 
 
+@pytest.mark.parametrize("run", [portfolio.portfolio_analysis])
+def test_composite_runs_join_the_lines_once(tables, tmp_path, monkeypatch, run):
+    joined, lines = [], SpendTables.lines.fget
+    monkeypatch.setattr(SpendTables, "lines", property(lambda t: joined.append(1) or lines(t)))
+    run(tables, str(tmp_path))
+    assert len(joined) == 1
+
+
 def test_diagnostics_hold_all_three_checks(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     found = {(r.check, r.vendor, r.detail, r.value) for r in jobs.source_diagnostics(spark, root).collect()}
