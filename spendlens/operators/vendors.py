@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.expr import mean_of, nonblank, ratio, top_k, vendor_filter
+from spendlens.functions.expr import mean_of, money, nonblank, ratio, top_k, vendor_filter
 from spendlens.functions.names import normalize_name
 from spendlens.sources.tables import SpendTables
 
@@ -116,8 +116,17 @@ def invoice_stats(t: SpendTables, vendors: Vendors = None) -> DataFrame:
     )
 
 
-def category_breakdown(t: SpendTables, vendors: Vendors = None) -> DataFrame:
-    """Per supplier and category: joined lines, spend and mean line amount."""
+def category_breakdown(t: SpendTables, vendors: Vendors = None, sums: DataFrame | None = None) -> DataFrame:
+    """Per supplier and category: joined lines, spend and mean line amount.
+
+    They come from ``sums``, the rows of ``pricing.product_sums``, if given.
+    """
+    if sums is not None:
+        return sums.where(nonblank("category")).groupBy("vendor", "category").agg(
+            F.sum("purchase_count").alias("item_count"),
+            money(F.sum("total_value"), 28).alias("total_value"),
+            ratio(F.sum("total_value"), F.sum("value_count")).alias("avg_price"),
+        )
     lines = vendor_filter(t.lines, vendors).where(nonblank("category"))
     return lines.groupBy("vendor", "category").agg(
         F.count(F.lit(1)).alias("item_count"),

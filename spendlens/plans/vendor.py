@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from spendlens.operators import pricing, trends, vendors
-from spendlens.session import written
+from spendlens.session import staged, written
 from spendlens.sources import reports
 from spendlens.sources.tables import SpendTables
 
@@ -38,9 +38,10 @@ def vendor_analysis(t: SpendTables, out_dir: str, chosen: Sequence[str] | None =
     seasonal = save("vendor_seasonal", trends.vendor_seasonal(t, chosen))
     save("seasonal_variation", trends.seasonal_variation(t, seasonal=seasonal))
 
-    breakdown = save("category_breakdown", vendors.category_breakdown(t, chosen))
+    sums = staged(pricing.product_sums(t, chosen), "product-sums")
+    breakdown = save("category_breakdown", vendors.category_breakdown(t, sums=sums))
     save("top_category", vendors.top_category(t, breakdown=breakdown))
-    priced = save("product_pricing", pricing.product_pricing(t, chosen))
+    priced = save("product_pricing", pricing.product_pricing(t, sums=sums))
     tiers = save("pricing_tiers", pricing.pricing_tiers(t, pricing=priced))
     save("pricing_tier_summary", pricing.pricing_tier_summary(t, tiers=tiers))
     report = reports.pricing_report_csv(pricing.pricing_report(t, pricing=priced))

@@ -84,7 +84,7 @@ def test_a_supplier_run_keeps_to_the_chosen(spark, data_dir, tables, tmp_path):
         assert _same(want.where(want.vendor.isin(chosen)), spark.read.parquet(folder)), folder
 
 
-@pytest.mark.parametrize("run", [portfolio.portfolio_analysis])
+@pytest.mark.parametrize("run", [portfolio.portfolio_analysis, vendor.vendor_analysis])
 def test_composite_runs_join_the_lines_once(tables, tmp_path, monkeypatch, run):
     joined, lines = [], SpendTables.lines.fget
     monkeypatch.setattr(SpendTables, "lines", property(lambda t: joined.append(1) or lines(t)))
